@@ -23,7 +23,7 @@ def data_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.table_frontier(fr.latest_dates(bars))
 
 
-def basket_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket: the oldest latest date among its members that have bars."""
     bars, members = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "basket_members")
     return fr.basket_frontiers(fr.members(members), fr.latest_dates(bars)).select(
