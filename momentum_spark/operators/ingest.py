@@ -148,26 +148,38 @@ def new_keys_only(candidates: DataFrame, stored: DataFrame, start: dt.date | Non
     return candidates.join(keys, ["ticker", "snap_date"], "left_anti")
 
 
+def first_bar_per_key(staged: DataFrame) -> DataFrame:
+    """One candidate bar per (ticker, snap_date): earliest pulled_at, then smallest values.
+
+    ``staged`` holds bars in the stored layout plus ``pulled_at``; rows
+    with a NULL ticker or date are never candidates.
+    """
+    keyed = staged.where(F.col("ticker").isNotNull() & F.col("snap_date").isNotNull())
+    best = keyed.groupBy("ticker", "snap_date").agg(F.min(F.struct("pulled_at", *BAR_VALUES)).alias("b"))
+    return best.select("ticker", "snap_date", *[f"b.{c}" for c in BAR_VALUES])
+
+
+def first_dividend_per_key(staged: DataFrame) -> DataFrame:
+    """One candidate dividend per key: earliest pulled_at, then smallest amount."""
+    keyed = staged.where(F.col("ticker").isNotNull() & F.col("snap_date").isNotNull())
+    best = keyed.groupBy("ticker", "snap_date").agg(F.min(F.struct("pulled_at", "amount")).alias("b"))
+    return best.select("ticker", "snap_date", "b.amount")
+
+
 def insert_only_bars(feed: DataFrame, bars: DataFrame, start: dt.date | None) -> DataFrame:
     """Bars the insert-only merge adds: one per new key, earliest download first.
 
     Ties on ``pulled_at`` go to the smallest (open, high, low, close,
     close_adj, volume).
     """
-    staged = staged_bars(feed, start, distinct=False, keep=("pulled_at",)).where(
-        F.col("ticker").isNotNull() & F.col("snap_date").isNotNull()
-    )
-    best = staged.groupBy("ticker", "snap_date").agg(F.min(F.struct("pulled_at", *BAR_VALUES)).alias("b"))
-    return new_keys_only(best, bars, start).select("ticker", "snap_date", *[f"b.{c}" for c in BAR_VALUES])
+    staged = staged_bars(feed, start, distinct=False, keep=("pulled_at",))
+    return new_keys_only(first_bar_per_key(staged), bars, start)
 
 
 def insert_only_dividends(feed: DataFrame, dividends: DataFrame, start: dt.date | None) -> DataFrame:
     """Dividends the insert-only merge adds: earliest download, then smallest amount."""
-    staged = staged_dividends(feed, start, distinct=False, keep=("pulled_at",)).where(
-        F.col("ticker").isNotNull() & F.col("snap_date").isNotNull()
-    )
-    best = staged.groupBy("ticker", "snap_date").agg(F.min(F.struct("pulled_at", "amount")).alias("b"))
-    return new_keys_only(best, dividends, start).select("ticker", "snap_date", "b.amount")
+    staged = staged_dividends(feed, start, distinct=False, keep=("pulled_at",))
+    return new_keys_only(first_dividend_per_key(staged), dividends, start)
 
 
 def frontier_moves(member_rows: DataFrame, latest_before: DataFrame, inserted: DataFrame) -> DataFrame:

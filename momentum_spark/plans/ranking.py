@@ -45,6 +45,22 @@ def ranked_at_frontier(
     return ranking.rank_members(rows, "total_return")
 
 
+def ranked_at_anchors(
+    bars: DataFrame, dividends: DataFrame, member_rows: DataFrame, basket_months: DataFrame, horizon: int = 12,
+) -> DataFrame:
+    """Rank members at given (basket_id, report_month) end anchors.
+
+    A basket may appear with several months; each month is ranked on its
+    own.  The return panel spans only the requested months.
+    """
+    lo = basket_months.agg(F.min("report_month")).scalar()
+    hi = basket_months.agg(F.max("report_month")).scalar()
+    panel = trailing_returns_from_months(month_bars_with_dividends(bars, dividends), lo, hi, horizon)
+    member_anchors = member_rows.join(basket_months, "basket_id").withColumn("end_anchor", F.col("report_month"))
+    rows = ranking.member_returns(member_anchors, panel)
+    return ranking.rank_members(rows, "total_return", ("basket_id", "report_month"))
+
+
 def ranked_returns(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Members of each basket ranked by trailing return at the basket's anchors."""
     bars, divs, members = (read_table(spark, data_dir, t) for t in ("daily_bars", "dividend_events", "basket_members"))

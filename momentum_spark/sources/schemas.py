@@ -106,6 +106,32 @@ REPORTS = T.StructType(
     ]
 )
 
+# A run's staged feed bars: accepted, in the look-back, prices rounded to
+# cents, in the stored layout, with the download they came from.
+STAGING = T.StructType(
+    [
+        *PRICES.fields,
+        T.StructField("dividends", T.DoubleType()),
+        T.StructField("pulled_at", T.TimestampType()),
+        T.StructField("pull_id", T.LongType()),
+    ]
+)
+
+# Feed rows a run could not store, tagged with the run.
+QUARANTINE = T.StructType([T.StructField("run_id", T.StringType(), False), *QUOTE_FEED.fields])
+
+# Per run: each basket's frontier before the merge and the stored data
+# frontier the look-back starts from.  Written once per run, so a retried
+# run decides its reports exactly as the first attempt did.
+FRONTIER_LOG = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), False),
+        T.StructField("basket_id", T.LongType()),
+        T.StructField("old_frontier", T.DateType()),
+        T.StructField("data_frontier", T.DateType()),
+    ]
+)
+
 # Stored tables of a data folder and their schemas.
 TABLES = {
     "daily_bars": PRICES,
@@ -118,3 +144,11 @@ TABLES = {
     "performance_pages": PERFORMANCE_PAGES,
     "seed_lines": SEED_LINES,
 }
+
+# Tables the jobs write, beside the stored ones.
+JOB_TABLES = {
+    "reports": REPORTS,
+    "quarantine": QUARANTINE,
+    "frontier_log": FRONTIER_LOG,
+    "staging": STAGING,
+}
