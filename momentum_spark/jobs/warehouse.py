@@ -77,14 +77,15 @@ class Warehouse:
         """Create an empty table; an existing table is left as it is."""
         spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
-    def append(self, rows: DataFrame, name: str, schema: T.StructType | None = None) -> None:
+    def append(self, rows: DataFrame, name: str, schema: T.StructType | None = None, checked: bool = False) -> None:
         """Append ``rows`` after checking every row fits ``schema``.
 
         The check runs before anything is written; one bad row rejects the
-        whole batch with :class:`RejectedBatch`.
+        whole batch with :class:`RejectedBatch`.  ``checked=True`` skips it
+        for rows that already went through :func:`conform`.
         """
         schema = schema or ALL_TABLES[name]
-        typed = conform(rows, schema)
+        typed = rows if checked else conform(rows, schema)
         self.create_if_absent(spark_of(rows), name, schema)
         typed.write.mode("append").parquet(self.path(name))
 
@@ -114,22 +115,30 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     A row does not fit when a column the schema declares non-nullable is
     NULL, or when a value does not survive the cast to the declared type
-    (the cast gives NULL for a non-NULL value, or changes it).
+    (the cast gives NULL for a non-NULL value, or changes it).  Columns
+    whose type already matches, and whose NULL rule the frame's own schema
+    guarantees, need no check; when no column needs one the batch is not
+    scanned at all.
     """
     missing = [f.name for f in schema.fields if f.name not in rows.columns]
     if missing:
         raise RejectedBatch(f"batch lacks columns {missing}")
-    bad = F.lit(False)
+    have = {f.name: f for f in rows.schema.fields}
+    bad = None
     cast_cols = []
     for f in schema.fields:
         src = F.col(f.name)
-        cast = src.try_cast(f.dataType)
-        if not f.nullable:
-            bad = bad | src.isNull()
-        bad = bad | (src.isNotNull() & (cast.isNull() | ~cast.cast("string").eqNullSafe(src.cast("string"))))
+        same_type = have[f.name].dataType == f.dataType
+        cast = src if same_type else src.try_cast(f.dataType)
         cast_cols.append(cast.alias(f.name))
-    offending = rows.where(bad).limit(1).count()
-    if offending:
+        checks = []
+        if not f.nullable and have[f.name].nullable:
+            checks.append(src.isNull())
+        if not same_type:
+            checks.append(src.isNotNull() & (cast.isNull() | ~cast.cast("string").eqNullSafe(src.cast("string"))))
+        for c in checks:
+            bad = c if bad is None else bad | c
+    if bad is not None and rows.where(bad).limit(1).count():
         raise RejectedBatch("batch holds rows that do not fit the table schema; nothing was written")
     return rows.select(*cast_cols)
 
@@ -161,6 +170,6 @@ def insert_absent(
         present = present.where(present_filter)
     present = present.select(*keys)
     checkpoint_root(spark)
-    fresh = conform(rows.join(present, keys, "left_anti"), schema).checkpoint(eager=True)
-    warehouse.append(fresh, name, schema)
+    fresh = conform(rows.join(present, keys, "left_anti").checkpoint(eager=True), schema)
+    warehouse.append(fresh, name, schema, checked=True)
     return fresh

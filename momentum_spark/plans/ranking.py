@@ -51,10 +51,15 @@ def ranked_at_anchors(
     """Rank members at given (basket_id, report_month) end anchors.
 
     A basket may appear with several months; each month is ranked on its
-    own.  The return panel spans only the requested months.
+    own.  The return panel spans only the requested months and only the
+    members' tickers: prices and dividends are semi-joined with the member
+    list (small, so broadcast at run time) before the monthly aggregate.
     """
     lo = basket_months.agg(F.min("report_month")).scalar()
     hi = basket_months.agg(F.max("report_month")).scalar()
+    tickers = member_rows.select("ticker").distinct()
+    bars = bars.join(tickers, "ticker", "left_semi")
+    dividends = dividends.join(tickers, "ticker", "left_semi")
     panel = trailing_returns_from_months(month_bars_with_dividends(bars, dividends), lo, hi, horizon)
     member_anchors = member_rows.join(basket_months, "basket_id").withColumn("end_anchor", F.col("report_month"))
     rows = ranking.member_returns(member_anchors, panel)
