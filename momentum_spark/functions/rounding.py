@@ -1,12 +1,12 @@
 """Two rounding rules, kept apart on purpose.
 
-* Ingest rounding (:func:`round_cents_exact`) rounds the exact binary value
-  of a double to cents, as correctly rounded decimal printing does:
-  2.675 is stored as 2.67499999... and so gives 2.67; 0.125 is an exact
-  half and goes to the even 0.12.
-* Report rounding (:func:`round_half_even`) scales, rounds the scaled
-  double half to even and scales back: 2.675 * 100 is 267.5 exactly and
-  gives 2.68.
+* Cent rounding (:func:`round_cents_exact`), used at ingest and for report
+  text, rounds the exact binary value of a double to cents, as correctly
+  rounded decimal printing does: 2.675 is stored as 2.67499999... and so
+  gives 2.67; 0.125 is an exact half and goes to the even 0.12.
+* Scaled rounding (:func:`round_half_even`), used for the study's errors,
+  scales, rounds the scaled double half to even and scales back: 2.675 * 100
+  is 267.5 exactly and gives 2.68.
 
 Both add ``0.0`` so ``-0.0`` never appears in a result.
 """
@@ -47,6 +47,10 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 
 
 def return_text(c: Column | str) -> Column:
-    """A percentage as report text: two decimals, '-' only when negative."""
-    rounded = round_half_even(c, 2)
+    """A percentage as report text: two decimals on the exact binary value, '-' only when negative.
+
+    Rounding to a double first (which drops the sign of a zero) and then
+    formatting means a tiny negative value reads ``0.00``, never ``-0.00``.
+    """
+    rounded = round_cents_exact(c)
     return F.when(rounded.isNull(), F.lit(None)).otherwise(_two_decimals(rounded))
