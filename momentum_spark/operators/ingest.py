@@ -212,9 +212,10 @@ def revised_bars(feed: DataFrame, bars: DataFrame) -> DataFrame:
     """
     accepted = accepted_rows(feed).select("ticker", "bar_date", round_cents_exact("close").alias("feed_close"))
     values = accepted.groupBy("ticker", "bar_date", "feed_close").agg(F.count("*").alias("n"))
-    lo = accepted.agg(F.min("bar_date")).scalar()
+    # The first storable feed date as a literal reaches the price scan as a pushed filter.
+    lo = feed.where(storable(feed)).agg(F.min("bar_date")).first()[0]
     stored = (
-        bars.where(F.col("close").isNotNull() & (F.col("snap_date") >= lo))
+        bars.where(F.col("close").isNotNull() & (F.lit(lo).isNull() | (F.col("snap_date") >= F.lit(lo))))
         .groupBy("ticker", "snap_date")
         .agg(F.max("close").alias("stored_close"))
         .withColumnRenamed("snap_date", "bar_date")

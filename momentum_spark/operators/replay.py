@@ -1,4 +1,4 @@
-"""Replaying the scheduled refresh day by day, as one Spark plan.
+"""Replaying the scheduled refresh day by day, without a loop over days.
 
 Each download day of the landed feed is one run.  Run ``d`` accepts the
 storable feed rows pulled that day, gated by the data frontier that earlier
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from momentum_spark.operators import frontier as fr
 from momentum_spark.operators import ingest
+from momentum_spark.session import checkpoint_root
 
 
 def run_days(feed: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def run_days(feed: DataFrame) -> DataFrame:
 def latest_grid(fed: DataFrame, bars: DataFrame) -> DataFrame:
     """(ticker, run_day, latest_before, latest_after) for every stored or fed ticker and run day."""
     runs = fed.select("run_day").distinct()
-    first_day = runs.agg(F.min("run_day")).scalar()
-    last_day = runs.agg(F.max("run_day")).scalar()
+    days = runs.agg(F.min("run_day").alias("first"), F.max("run_day").alias("last")).first()
+    first_day, last_day = (F.lit(days["first"]), F.lit(days["last"])) if days else (F.lit(None), F.lit(None))
     day_max = fed.groupBy("ticker", "run_day").agg(F.max("bar_date").alias("day_max"))
     stored = fr.latest_dates(bars)
     tickers = stored.select("ticker").unionByName(day_max.select("ticker")).distinct()
@@ -58,12 +59,15 @@ def latest_grid(fed: DataFrame, bars: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("ticker").orderBy("run_day")
     fed_before = F.max("day_max").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     fed_through = F.max("day_max").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    # The grid feeds the gates, the rollovers and, through the gates, the
+    # inserts; it is materialised once in the shared checkpoint folder.
+    checkpoint_root(grid.sparkSession)
     return grid.select(
         "ticker",
         "run_day",
         F.greatest("latest_date", fed_before).alias("latest_before"),
         F.greatest("latest_date", fed_through).alias("latest_after"),
-    )
+    ).checkpoint(eager=True)
 
 
 def daily_gates(grid: DataFrame, lookback_days: int = ingest.LOOKBACK_DAYS) -> DataFrame:

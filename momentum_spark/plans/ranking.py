@@ -27,16 +27,15 @@ def ranked_at_frontier(
     """Rank every basket with a frontier at its own end anchor.
 
     The return panel covers only the anchors some basket needs: the range
-    from the earliest to the latest basket end anchor, found by two scalar
-    subqueries over the (small) basket frontier table.
+    from the earliest to the latest basket end anchor, read from the (small)
+    basket frontier table.
     """
     member_rows = fr.members(basket_members)
     latest = fr.latest_dates(bars)
     anchors = fr.anchors_of(fr.basket_frontiers(member_rows, latest), horizon).where(
         F.col("frontier").isNotNull()
     )
-    lo = anchors.agg(F.min("end_anchor")).scalar()
-    hi = anchors.agg(F.max("end_anchor")).scalar()
+    lo, hi = month_bounds(anchors, "end_anchor")
     panel = trailing_returns_from_months(
         month_bars_with_dividends(bars, dividends), lo, hi, horizon, missing_dividends
     )
@@ -45,6 +44,20 @@ def ranked_at_frontier(
     return ranking.rank_members(rows, "total_return")
 
 
+def month_bounds(anchors: DataFrame, column: str) -> tuple[dt.date, dt.date]:
+    """Earliest and latest anchor as two dates, from one single-row aggregate.
+
+    The bounds limit the return panel to the months needed.  Taking them
+    as literal values (rather than scalar subqueries) keeps the plan that
+    uses them small.  With no anchors, both are the same placeholder month
+    and the join with the empty anchor table yields no rows.
+    """
+    row = anchors.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return dt.date(1970, 1, 1), dt.date(1970, 1, 1)
+    return row["lo"], row["hi"]
+
+
 def ranked_at_anchors(
     bars: DataFrame, dividends: DataFrame, member_rows: DataFrame, basket_months: DataFrame, horizon: int = 12,
 ) -> DataFrame:
@@ -55,8 +68,7 @@ def ranked_at_anchors(
     members' tickers: prices and dividends are semi-joined with the member
     list (small, so broadcast at run time) before the monthly aggregate.
     """
-    lo = basket_months.agg(F.min("report_month")).scalar()
-    hi = basket_months.agg(F.max("report_month")).scalar()
+    lo, hi = month_bounds(basket_months, "report_month")
     tickers = member_rows.select("ticker").distinct()
     bars = bars.join(tickers, "ticker", "left_semi")
     dividends = dividends.join(tickers, "ticker", "left_semi")

@@ -133,11 +133,13 @@ def month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored close on each (ticker, date) the feed delivered."""
-    feed = read_table(spark, data_dir, "quote_feed").select("ticker", "bar_date").distinct()
-    first_feed_date = feed.agg(F.min("bar_date")).scalar()
+    raw = read_table(spark, data_dir, "quote_feed")
+    feed = raw.select("ticker", "bar_date").distinct()
+    # The feed's first date as a literal reaches the price scan as a pushed filter.
+    first_feed_date = raw.agg(F.min("bar_date")).first()[0]
     stored = (
         read_table(spark, data_dir, "daily_bars")
-        .where(F.col("snap_date") >= first_feed_date)
+        .where(F.lit(first_feed_date).isNull() | (F.col("snap_date") >= F.lit(first_feed_date)))
         .groupBy("ticker", F.col("snap_date").alias("bar_date"))
         .agg(F.max("close").alias("stored_close"))
     )
