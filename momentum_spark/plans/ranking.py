@@ -135,3 +135,44 @@ def leader_switches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("previous_leader").isNotNull() & (F.col("previous_leader") != F.col("leader")))
         .select("basket_id", "month", "previous_leader", "leader", "total_return")
     )
+
+
+def holding_returns(
+    bars: DataFrame, dividends: DataFrame, basket_members: DataFrame,
+    first_anchor: dt.date = PANEL_FIRST_ANCHOR, last_anchor: dt.date = PANEL_LAST_ANCHOR, horizon: int = 12,
+) -> DataFrame:
+    """What following each basket's monthly pick returns, month by month.
+
+    The fund picked at month start M is held from its last bar before M to
+    its last bar before M + 1.  Its return over that month uses the same
+    convention as the trailing return (dividends in the window reduce the
+    start price).  ``growth`` compounds the monthly returns of a basket up to
+    and including M; a month without a holding return leaves it unchanged.
+    Both the one-month and the twelve-month panels come from one monthly
+    summary of the history, and the compounding is a per-basket window over
+    at most one row per month.
+    """
+    months = month_bars_with_dividends(bars, dividends)
+    picks = leader_history(bars, dividends, basket_members, first_anchor, last_anchor, horizon)
+    month_after = F.add_months(F.lit(last_anchor), 1)
+    one_month = trailing_returns_from_months(months, first_anchor, month_after, horizon=1).select(
+        F.col("ticker").alias("leader"),
+        F.add_months("anchor", -1).alias("month"),
+        F.col("start_date").alias("held_from"),
+        F.col("end_date").alias("held_to"),
+        F.col("total_return").alias("holding_return"),
+    )
+    by_month = Window.partitionBy("basket_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    log_growth = F.log1p(F.col("holding_return") / F.lit(100.0))
+    return (
+        picks.select("basket_id", "month", "leader", F.col("total_return").alias("trailing_return"))
+        .join(one_month, ["leader", "month"], "left")
+        .withColumn("growth", F.exp(F.coalesce(F.sum(log_growth).over(by_month), F.lit(0.0))))
+        .select("basket_id", "month", "leader", "trailing_return", "held_from", "held_to", "holding_return", "growth")
+    )
+
+
+def leader_holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basket and month start: the pick, its return over the month held, and compounded growth."""
+    bars, divs, members = (read_table(spark, data_dir, t) for t in ("daily_bars", "dividend_events", "basket_members"))
+    return holding_returns(bars, divs, members)
