@@ -98,11 +98,16 @@ def replayed_inserts(fed: DataFrame, gates: DataFrame, bars: DataFrame, dividend
     return new_bars, new_divs
 
 
-def basket_rollovers(member_rows: DataFrame, grid: DataFrame) -> DataFrame:
-    """(run_day, basket_id, old_frontier, new_frontier, report_month) of every run that moves a basket's month."""
-    per_day = member_rows.join(grid, "ticker").groupBy("basket_id", "run_day").agg(
+def basket_frontier_days(member_rows: DataFrame, grid: DataFrame) -> DataFrame:
+    """(basket_id, run_day, old_frontier, new_frontier): each basket's frontier before and after every run."""
+    return member_rows.join(grid, "ticker").groupBy("basket_id", "run_day").agg(
         F.min("latest_before").alias("old_frontier"), F.min("latest_after").alias("new_frontier")
     )
+
+
+def basket_rollovers(member_rows: DataFrame, grid: DataFrame) -> DataFrame:
+    """(run_day, basket_id, old_frontier, new_frontier, report_month) of every run that moves a basket's month."""
+    per_day = basket_frontier_days(member_rows, grid)
     moved = (
         F.col("old_frontier").isNotNull()
         & F.col("new_frontier").isNotNull()

@@ -46,3 +46,19 @@ def replay_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run day's starting data frontier and look-back start."""
     bars, feed = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "quote_feed")
     return replay.daily_gates(replay.latest_grid(replay.run_days(feed), bars)).where(F.col("run_day").isNotNull())
+
+
+def frontier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's frontier after every daily run and how many days it trails the run.
+
+    ``stale_days`` counts calendar days from the frontier to the run day: a
+    basket whose slowest member stops updating shows a growing gap, which is
+    how long its next monthly report will wait.
+    """
+    bars, members, feed = (read_table(spark, data_dir, t) for t in ("daily_bars", "basket_members", "quote_feed"))
+    grid = replay.latest_grid(replay.run_days(feed), bars)
+    days = replay.basket_frontier_days(fr.members(members), grid)
+    return days.where(F.col("run_day").isNotNull()).select(
+        "run_day", "basket_id", F.col("new_frontier").alias("frontier"),
+        F.datediff("run_day", "new_frontier").alias("stale_days"),
+    )

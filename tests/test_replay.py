@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from momentum_spark.jobs import refresh as R
 from momentum_spark.jobs.warehouse import Warehouse
-from momentum_spark.plans.replay import daily_run_replay, replay_gates
+from momentum_spark.plans.replay import daily_run_replay, frontier_history, replay_gates
 from momentum_spark.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
@@ -25,3 +25,12 @@ def test_replay_matches_daily_job_runs(spark):
         out = R.refresh(spark, wh, feed.where(F.col("run_day") == day).drop("run_day"), f"day-{day}")
         got += [(day, *r) for r in rows_of(out)]
     assert_same_rows(got, rows_of(replayed.where(F.col("run_day") <= upto)))
+
+
+def test_frontier_history_holds_every_rollover(spark):
+    d = data_dir("sf0.001")
+    history = frontier_history(spark, d)
+    rollovers = daily_run_replay(spark, d).select("run_day", "basket_id", "report_month").distinct()
+    months = history.select("run_day", "basket_id", F.trunc("frontier", "month").alias("report_month"))
+    assert rollovers.exceptAll(months).count() == 0
+    assert history.where(F.col("stale_days") < 0).count() == 0
