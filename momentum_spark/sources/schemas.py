@@ -132,6 +132,16 @@ FRONTIER_LOG = T.StructType(
     ]
 )
 
+# Per run: each stored ticker's newest date before the merge.  With it, the
+# newest dates after the merge need only the rows inside the look-back.
+TICKER_LOG = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), False),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("latest_date", T.DateType()),
+    ]
+)
+
 # Stored tables of a data folder and their schemas.
 TABLES = {
     "daily_bars": PRICES,
@@ -150,5 +160,6 @@ JOB_TABLES = {
     "reports": REPORTS,
     "quarantine": QUARANTINE,
     "frontier_log": FRONTIER_LOG,
+    "ticker_log": TICKER_LOG,
     "staging": STAGING,
 }
