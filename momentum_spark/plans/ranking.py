@@ -13,6 +13,7 @@ from momentum_spark.operators import ranking
 from momentum_spark.operators.history import month_bars_with_dividends
 from momentum_spark.operators.returns import trailing_returns_from_months
 from momentum_spark.plans.returns import PANEL_FIRST_ANCHOR, PANEL_LAST_ANCHOR
+from momentum_spark.session import checkpoint_root
 from momentum_spark.sources.tables import read_table
 
 RANKED_COLUMNS = [
@@ -26,19 +27,21 @@ def ranked_at_frontier(
 ) -> DataFrame:
     """Rank every basket with a frontier at its own end anchor.
 
-    The return panel covers only the anchors some basket needs: the range
-    from the earliest to the latest basket end anchor, read from the (small)
-    basket frontier table.
+    Prices are read once: the monthly summary, about a twentieth of the
+    daily rows, is checkpointed in the shared checkpoint folder and gives
+    both each ticker's newest date (for the frontiers) and the return
+    panel.  The panel covers each ticker's own months, so no separate pass
+    is needed to find which months the baskets ask for; the join on
+    (ticker, end anchor) picks them.
     """
     member_rows = fr.members(basket_members)
-    latest = fr.latest_dates(bars)
+    checkpoint_root(bars.sparkSession)
+    months = month_bars_with_dividends(bars, dividends).checkpoint(eager=True)
+    latest = months.groupBy("ticker").agg(F.max("last_date").alias("latest_date"))
     anchors = fr.anchors_of(fr.basket_frontiers(member_rows, latest), horizon).where(
         F.col("frontier").isNotNull()
     )
-    lo, hi = month_bounds(anchors, "end_anchor")
-    panel = trailing_returns_from_months(
-        month_bars_with_dividends(bars, dividends), lo, hi, horizon, missing_dividends
-    )
+    panel = trailing_returns_from_months(months, None, None, horizon, missing_dividends)
     member_anchors = member_rows.join(anchors.select("basket_id", "end_anchor", "frontier"), "basket_id")
     rows = ranking.member_returns(member_anchors, panel)
     return ranking.rank_members(rows, "total_return")
@@ -111,11 +114,15 @@ def basket_leader(spark: SparkSession, data_dir: str, horizon: int = 12) -> Data
 def leader_history(
     bars: DataFrame, dividends: DataFrame, basket_members: DataFrame,
     first_anchor: dt.date = PANEL_FIRST_ANCHOR, last_anchor: dt.date = PANEL_LAST_ANCHOR, horizon: int = 12,
+    months: DataFrame | None = None,
 ) -> DataFrame:
-    """The momentum pick of every basket at every month start in the range."""
-    panel = trailing_returns_from_months(
-        month_bars_with_dividends(bars, dividends), first_anchor, last_anchor, horizon
-    ).where(ranking.usable(F.col("total_return")))
+    """The momentum pick of every basket at every month start in the range.
+
+    ``months`` is the monthly summary of ``bars`` and ``dividends`` when
+    the caller already has it.
+    """
+    months = months if months is not None else month_bars_with_dividends(bars, dividends)
+    panel = trailing_returns_from_months(months, first_anchor, last_anchor, horizon).where(ranking.usable(F.col("total_return")))
     rows = fr.members(basket_members).join(panel.select("ticker", "anchor", "total_return"), "ticker")
     return ranking.group_leaders(rows, "total_return", ("basket_id", "anchor")).withColumnRenamed("anchor", "month")
 
@@ -149,11 +156,12 @@ def holding_returns(
     start price).  ``growth`` compounds the monthly returns of a basket up to
     and including M; a month without a holding return leaves it unchanged.
     Both the one-month and the twelve-month panels come from one monthly
-    summary of the history, and the compounding is a per-basket window over
+    summary of the history, checkpointed once, and the compounding is a per-basket window over
     at most one row per month.
     """
-    months = month_bars_with_dividends(bars, dividends)
-    picks = leader_history(bars, dividends, basket_members, first_anchor, last_anchor, horizon)
+    checkpoint_root(bars.sparkSession)
+    months = month_bars_with_dividends(bars, dividends).checkpoint(eager=True)
+    picks = leader_history(bars, dividends, basket_members, first_anchor, last_anchor, horizon, months)
     month_after = F.add_months(F.lit(last_anchor), 1)
     one_month = trailing_returns_from_months(months, first_anchor, month_after, horizon=1).select(
         F.col("ticker").alias("leader"),
