@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from momentum_spark.functions.dates import wall_clock
 from momentum_spark.jobs.warehouse import Warehouse, insert_absent
 from momentum_spark.operators.snapshots import distinct_readings
 from momentum_spark.session import checkpoint_root
@@ -82,9 +83,15 @@ def process_batch(wh: Warehouse, batch: DataFrame) -> None:
     spark = batch.sparkSession
     checkpoint_root(spark)
     readings = distinct_readings(batch).checkpoint(eager=True)
-    insert_absent(wh, readings, "readings", READING_KEYS, SNAPSHOTS)
+    # Stored keys a batch can match are no older than its earliest reading;
+    # as a literal, that bound reaches the scans of both tables.
+    earliest = readings.agg(F.min("pull_timestamp")).first()[0]
+    if earliest is None:
+        return
+    recent = F.col("pull_timestamp") >= wall_clock(earliest)
+    insert_absent(wh, readings, "readings", READING_KEYS, SNAPSHOTS, present_filter=recent)
     changes = span_changes(wh.read(spark, "readings", SNAPSHOTS), readings)
-    insert_absent(wh, changes, "changes", READING_KEYS, CHANGES)
+    insert_absent(wh, changes, "changes", READING_KEYS, CHANGES, present_filter=recent)
 
 
 def start_change_alert(
