@@ -74,8 +74,9 @@ class Warehouse:
         return out
 
     def create_if_absent(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
-        """Create an empty table; an existing table is left as it is."""
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+        """Create an empty table; an existing table is left as it is (and no job runs)."""
+        if self._own_parts(spark, name, schema) is None:
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
     def append(self, rows: DataFrame, name: str, schema: T.StructType | None = None, checked: bool = False) -> None:
         """Append ``rows`` after checking every row fits ``schema``.
@@ -150,26 +151,31 @@ def insert_absent(
     keys: list[str],
     schema: T.StructType | None = None,
     present_filter: Column | None = None,
-) -> DataFrame:
-    """Append the rows whose ``keys`` the table does not hold yet; return them.
+    returning: bool = False,
+) -> DataFrame | None:
+    """Append the rows whose ``keys`` the table does not hold yet.
 
     Whole key groups are inserted or skipped, so a report (all rows of one
-    basket and month) is written once however often it is offered.  The
-    new rows are checkpointed (in the shared checkpoint folder) before they
-    are appended, so the returned frame is exactly what was written, and
-    does not change when re-read after the append.
+    basket and month) is written once however often it is offered.
 
     ``present_filter`` narrows the table's keys that can match (for example
     to the dates a batch covers); it is pushed into the Parquet scan so a
     large table is not read whole.
+
+    By default the anti-join and the append run as one Spark job.  With
+    ``returning=True`` the new rows are first checkpointed (in the shared
+    checkpoint folder) and returned, so the caller sees exactly what was
+    written even after the table has grown.
     """
     spark = spark_of(rows)
     schema = schema or ALL_TABLES[name]
     present = warehouse.read(spark, name, schema)
     if present_filter is not None:
         present = present.where(present_filter)
-    present = present.select(*keys)
-    checkpoint_root(spark)
-    fresh = conform(rows.join(present, keys, "left_anti").checkpoint(eager=True), schema)
+    fresh = rows.join(present.select(*keys), keys, "left_anti")
+    if returning:
+        checkpoint_root(spark)
+        fresh = fresh.checkpoint(eager=True)
+    fresh = conform(fresh, schema)
     warehouse.append(fresh, name, schema, checked=True)
-    return fresh
+    return fresh if returning else None
