@@ -23,7 +23,7 @@ WORDS_AND_PUNCTUATION = np.array(
 )
 
 PIECE = 1 << 20  # bytes hashed at once
-CHUNK = 1 << 21  # bytes of text handled at once; a longer text is handled alone
+CHUNK = 1 << 20  # bytes of text handled at once; a longer text is handled alone
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 

@@ -32,6 +32,11 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares a bucket with a probability of 1 - (1 - 0.8 ** 8) ** 50 = 0.9999.
 BANDS = 50
 ROWS = 8
+# A sketch keeps four bits of each coordinate.  At a similarity of 0.8 two sketches differ in 75 of the 400
+# coordinates on average, and in more than 110 with a probability of some millionths.
+SKETCH_BITS = 4
+SKETCH_WORDS = -(-BANDS * ROWS // 64)
+SKETCH_APART = 110
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n: int, length: int) -> np.ndarray:
@@ -89,25 +94,40 @@ def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found[first], rows[first], np.diff(np.append(first, len(found)))
 
 
-@F.arrow_udf(T.StructType([T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("size", T.IntegerType())]))
-def _buckets(texts: pa.Array) -> pa.Array:
-    keys, sizes = [], []
+LONGS = T.ArrayType(T.LongType())
+
+
+def _sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest bits of all coordinates, one bit after the other, packed into 64-bit words."""
+    bits = np.zeros((len(signature), SKETCH_BITS, SKETCH_WORDS * 64), bool)
+    for k in range(SKETCH_BITS):
+        bits[:, k, : signature.shape[1]] = signature >> np.uint64(k) & np.uint64(1)
+    return np.packbits(bits, axis=2).view(np.int64).reshape(len(signature), -1)
+
+
+@F.arrow_udf(T.StructType([T.StructField("buckets", LONGS), T.StructField("sketch", LONGS), T.StructField("size", T.IntegerType())]))
+def _signatures(texts: pa.Array) -> pa.Array:
+    """Bucket keys, sketch and number of shingles; no buckets for a text without words."""
+    kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
+    out: list[list[pa.Array]] = [[pa.array([], kind)] for kind in kinds]
     for _, part in chunks(texts):
         found, rows, _ = _shingle_sets(part)
         n = len(part)
-        signature = dart_signatures(found, np.ones(len(found)), rows, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+        signature = dart_signatures(found, np.ones(len(found)), rows, n, BANDS * ROWS)
+        bands = signature.reshape(n, BANDS, ROWS)
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS)).copy()
         for k in range(ROWS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])
         size = np.bincount(rows, minlength=n)
         filled = np.flatnonzero(size)
-        keys.append(lists(key[filled].view(np.int64).ravel(), np.repeat(filled, BANDS), n))
-        sizes.append(pa.array(size.astype(np.int32)))
-    join = lambda parts, kind: pa.concat_arrays(parts) if parts else pa.array([], kind)
-    return pa.StructArray.from_arrays([join(keys, pa.list_(pa.int64())), join(sizes, pa.int32())], ["buckets", "size"])
+        sketch = _sketches(signature)
+        out[0].append(lists(key[filled].view(np.int64).ravel(), np.repeat(filled, BANDS), n))
+        out[1].append(lists(sketch.ravel(), np.repeat(np.arange(n), sketch.shape[1]), n))
+        out[2].append(pa.array(size.astype(np.int32)))
+    return pa.StructArray.from_arrays([pa.concat_arrays(x) for x in out], ["buckets", "sketch", "size"])
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(LONGS)
 def _sets(texts: pa.Array) -> pa.Array:
     out = []
     for _, part in chunks(texts):
@@ -132,10 +152,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Copies of one text have one representative from here on.
     firsts = saved(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
     texts = rows.withColumn("digest", F.md5("text")).join(broadcast_if_small(firsts), ["doc_id", "digest"], "left_semi")
-    signed = texts.select("doc_id", _buckets("text").alias("b")).select("doc_id", "b.size", F.explode("b.buckets").alias("bucket"))
-    crowded = _crowded(saved(signed, "buckets"))
-
-    members = saved(crowded, "shared-buckets")
+    signatures = saved(texts.select("doc_id", _signatures("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    members = saved(_crowded(signatures.select("doc_id", "size", F.explode("buckets").alias("bucket"))), "shared-buckets")
     wanted = broadcast_if_small(saved(members.select("doc_id").distinct(), "candidates"))
     sets = saved(texts.join(wanted, "doc_id", "left_semi").select("doc_id", _sets("text").alias("shingles")), "shingle-sets")
 
@@ -147,7 +165,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = components(links)
     links = links.unionByName(_confirmed(_apart(stars.join(best, ["doc_id", "pivot"], "left_anti"), classes), sets))
     classes = components(links)
-    links = links.unionByName(_confirmed(_across(members, classes, stars), sets))
+    links = links.unionByName(_confirmed(_across(members, classes, stars, signatures), sets))
     classes = components(links)
 
     of_text = firsts.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -177,14 +195,27 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.filter("a != b").select("doc_id", "pivot")
 
 
-def _across(members: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of different classes in one bucket that no pivot has compared yet."""
+def _across(members: DataFrame, classes: DataFrame, known: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs of different classes in one bucket that no pivot has compared and whose sketches are close."""
     rows = saved(_labelled(members.select("bucket", "doc_id", "size"), classes, "doc_id", "class"), "open-buckets")
     mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    rows = rows.join(mixed.select("bucket"), "bucket", "left_semi")
-    other = rows.select("bucket", F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("class").alias("pivot_class"))
-    pairs = rows.join(other, "bucket").filter("class < pivot_class and least(size, pivot_size) >= 0.8 * greatest(size, pivot_size)")
-    pairs = pairs.select("doc_id", "pivot").distinct()
+    rows = rows.join(mixed.select("bucket"), "bucket", "left_semi").join(signatures.select("doc_id", "sketch"), "doc_id")
+    rows = saved(rows, "mixed-buckets")
+    other = rows.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "class", "sketch")))
+    apart = F.lit(0)
+    for word in range(SKETCH_WORDS):
+        differ = F.lit(0).cast("long")
+        for k in range(SKETCH_BITS):
+            place = F.lit(k * SKETCH_WORDS + word)
+            differ = differ.bitwiseOR(F.get("sketch", place).bitwiseXOR(F.get("pivot_sketch", place)))
+        apart = apart + F.bit_count(differ)
+    near = (
+        (rows["bucket"] == other["bucket"])
+        & (F.col("class") < F.col("pivot_class"))
+        & (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size"))
+        & (apart <= SKETCH_APART)
+    )
+    pairs = rows.join(other, near).select("doc_id", F.col("pivot_doc_id").alias("pivot")).distinct()
     both = known.select("doc_id", "pivot").union(known.select("pivot", "doc_id"))
     return pairs.join(both, ["doc_id", "pivot"], "left_anti")
 
