@@ -28,10 +28,6 @@ def month_key(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def shift_months(c: Column | str, months: int) -> Column:
-    return F.add_months(_col(c), months)
-
-
 def date_lit(d: dt.date | str | Column) -> Column:
     """A date literal from a ``date``, an ISO string or a column."""
     if isinstance(d, Column):
@@ -41,12 +37,6 @@ def date_lit(d: dt.date | str | Column) -> Column:
     return F.lit(d)
 
 
-def first_of_month(d: dt.date | str) -> dt.date:
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return d.replace(day=1)
-
-
 def wall_clock(t: dt.datetime | str | Column) -> Column:
     """A timestamp without zone from a naive ``datetime``, ISO text or column.
 
@@ -57,3 +47,9 @@ def wall_clock(t: dt.datetime | str | Column) -> Column:
     if isinstance(t, dt.datetime):
         t = t.isoformat(sep=" ")
     return F.lit(t).cast("timestamp_ntz")
+
+
+def utc_clock(t: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, without zone and whatever the session's zone is."""
+    seconds = F.unix_micros(_col(t)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -29,6 +29,7 @@ _JSON_OPTIONS = {
     "allowComments": "false",
     "allowNumericLeadingZeros": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -45,7 +46,9 @@ def one_year_raw(html: Column) -> Column:
     """``oneYear.raw`` as a double, NULL when the page cannot be read.
 
     A JSON string, boolean or object in ``raw`` does not convert to a
-    double, so only numbers come through.
+    double, so only numbers come through.  The object is parsed as the only
+    element of an array, because text after a lone object would be ignored.
     """
-    parsed = F.from_json(embedded_object(html), _SCHEMA, _JSON_OPTIONS)
-    return parsed.getField("oneYear").getField("raw")
+    only = F.concat(F.lit("["), embedded_object(html), F.lit("]"))
+    parsed = F.from_json(only, T.ArrayType(_SCHEMA), _JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField("oneYear").getField("raw"))

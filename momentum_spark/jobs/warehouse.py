@@ -9,9 +9,8 @@ own folder together; writing only ever appends to its own folder.  The
 stored history is therefore never copied or rewritten: an insert-only merge
 adds a few new files per run.
 
-Every write is one Spark job, and Spark's file commit makes a job's files
-visible together or not at all, so a failed or lost task never leaves half
-a batch behind.  Jobs that must not repeat rows (merges, reports) anti-join
+Every write is one Spark job whose files appear when it commits, so a failed
+or lost task leaves nothing behind that a reader sees.  Jobs that must not repeat rows (merges, reports) anti-join
 against what the table already holds before appending, which makes a rerun
 or a retry of the same batch a no-op.
 """
@@ -19,6 +18,7 @@ or a retry of the same batch a no-op.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -56,7 +56,9 @@ class Warehouse:
     def _own_parts(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
         try:
             return spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -90,21 +92,16 @@ class Warehouse:
         self.create_if_absent(spark_of(rows), name, schema)
         typed.write.mode("append").parquet(self.path(name))
 
-    def version_path(self, name: str, version: str) -> str:
-        return os.path.join(self.root, f"{name}@{version}")
+    def replace(self, rows: DataFrame, name: str, run_id: str, schema: T.StructType) -> DataFrame:
+        """Write what a run puts in place of a table's former rows (such as staging), and read it back.
 
-    def write_version(self, rows: DataFrame, name: str, version: str, schema: T.StructType) -> None:
-        """Write one version of a table that each run replaces (such as staging).
-
-        A version is written once; a retry of the same run finds it and
-        leaves it.  Older versions are never deleted by the job, so nothing
-        outside the current run is removed; the current run reads only its
-        own version.
+        Every attempt writes a folder of its own and reads only that one, so
+        neither an earlier run nor a failed attempt of this one leaves rows
+        behind that count.
         """
-        conform(rows, schema).write.mode("ignore").parquet(self.version_path(name, version))
-
-    def read_version(self, spark: SparkSession, name: str, version: str, schema: T.StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.version_path(name, version))
+        path = os.path.join(self.root, f"{name}@{run_id}-{uuid.uuid4().hex[:12]}")
+        conform(rows, schema).write.parquet(path)
+        return spark_of(rows).read.schema(schema).parquet(path)
 
 
 def spark_of(df: DataFrame) -> SparkSession:
@@ -136,7 +133,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
         if not f.nullable and have[f.name].nullable:
             checks.append(src.isNull())
         if not same_type:
-            checks.append(src.isNotNull() & (cast.isNull() | ~cast.cast("string").eqNullSafe(src.cast("string"))))
+            # A value fits if it comes back unchanged, so an integer fits a double column.
+            back = cast.try_cast(have[f.name].dataType)
+            checks.append(src.isNotNull() & (cast.isNull() | ~back.eqNullSafe(src)))
         for c in checks:
             bad = c if bad is None else bad | c
     if bad is not None and rows.where(bad).limit(1).count():
@@ -172,7 +171,9 @@ def insert_absent(
     present = warehouse.read(spark, name, schema)
     if present_filter is not None:
         present = present.where(present_filter)
-    fresh = rows.join(present.select(*keys), keys, "left_anti")
+    held = present.select(*(F.col(k).alias(f"_held_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]
+    fresh = rows.join(held, same, "left_anti")
     if returning:
         checkpoint_root(spark)
         fresh = fresh.checkpoint(eager=True)

@@ -210,9 +210,12 @@ def revised_bars(feed: DataFrame, bars: DataFrame) -> DataFrame:
     stored rows in the join.  After de-duplication per (pull_id, bar_date)
     every row of a (ticker, bar_date) belongs to a different download.
     """
+    # Only feed rows up to the newest stored bar can match: that date reaches the feed's scan as a filter.
+    newest = bars.agg(F.max("snap_date")).first()[0]
+    feed = feed.where(F.col("bar_date") <= F.lit(newest).cast("date"))
     accepted = accepted_rows(feed).select("ticker", "bar_date", round_cents_exact("close").alias("feed_close"))
     values = accepted.groupBy("ticker", "bar_date", "feed_close").agg(F.count("*").alias("n"))
-    # The first storable feed date as a literal reaches the price scan as a pushed filter.
+    # In turn, the first such feed date reaches the price scan.
     lo = feed.where(storable(feed)).agg(F.min("bar_date")).first()[0]
     stored = (
         bars.where(F.col("close").isNotNull() & (F.lit(lo).isNull() | (F.col("snap_date") >= F.lit(lo))))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from momentum_spark.functions.dates import wall_clock
+from momentum_spark.functions.dates import utc_clock, wall_clock
 from momentum_spark.functions.pages import one_year_raw
 from momentum_spark.functions.symbols import performance_url
 
@@ -34,7 +34,7 @@ def latest_reading_per_url(readings: DataFrame, before: dt.datetime | Column | N
     """
     r = readings
     if before is not None:
-        r = r.where(F.col("fetched_at").cast("timestamp_ntz") < wall_clock(before))
+        r = r.where(utc_clock("fetched_at") < wall_clock(before))
     key = F.struct("fetched_at", "page_id")
     return r.groupBy("url").agg(
         F.max_by(F.struct("page_id", "fetched_at", "one_year_raw", "parse_ok"), key).alias("p")

@@ -32,6 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from momentum_spark.functions.dates import utc_clock
 from momentum_spark.operators import frontier as fr
 from momentum_spark.operators import ingest
 from momentum_spark.session import checkpoint_root
@@ -39,7 +40,7 @@ from momentum_spark.session import checkpoint_root
 
 def run_days(feed: DataFrame) -> DataFrame:
     """Storable feed rows with the day (UTC) of their download as ``run_day``."""
-    return feed.where(ingest.storable(feed)).withColumn("run_day", F.to_date("pulled_at"))
+    return feed.where(ingest.storable(feed)).withColumn("run_day", F.to_date(utc_clock("pulled_at")))
 
 
 def latest_grid(fed: DataFrame, bars: DataFrame) -> DataFrame:

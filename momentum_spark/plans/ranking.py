@@ -168,7 +168,8 @@ def holding_returns(
         F.add_months("anchor", -1).alias("month"),
         F.col("start_date").alias("held_from"),
         F.col("end_date").alias("held_to"),
-        F.col("total_return").alias("holding_return"),
+        # Without a bar in the month held there is nothing to measure.
+        F.when(F.col("end_date") > F.col("start_date"), F.col("total_return")).alias("holding_return"),
     )
     by_month = Window.partitionBy("basket_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     log_growth = F.log1p(F.col("holding_return") / F.lit(100.0))
@@ -183,4 +184,7 @@ def holding_returns(
 def leader_holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and month start: the pick, its return over the month held, and compounded growth."""
     bars, divs, members = (read_table(spark, data_dir, t) for t in ("daily_bars", "dividend_events", "basket_members"))
-    return holding_returns(bars, divs, members)
+    newest = bars.agg(F.max("snap_date")).first()[0]
+    # The newest pick is that at the end of the stored history.
+    last = max(PANEL_FIRST_ANCHOR, (newest.replace(day=1) + dt.timedelta(days=32)).replace(day=1)) if newest else PANEL_LAST_ANCHOR
+    return holding_returns(bars, divs, members, last_anchor=last)

@@ -133,13 +133,9 @@ def month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored close on each (ticker, date) the feed delivered."""
-    raw = read_table(spark, data_dir, "quote_feed")
-    feed = raw.select("ticker", "bar_date").distinct()
-    # The feed's first date as a literal reaches the price scan as a pushed filter.
-    first_feed_date = raw.agg(F.min("bar_date")).first()[0]
+    feed = read_table(spark, data_dir, "quote_feed").select("ticker", "bar_date").distinct()
     stored = (
         read_table(spark, data_dir, "daily_bars")
-        .where(F.lit(first_feed_date).isNull() | (F.col("snap_date") >= F.lit(first_feed_date)))
         .groupBy("ticker", F.col("snap_date").alias("bar_date"))
         .agg(F.max("close").alias("stored_close"))
     )
@@ -147,9 +143,9 @@ def close_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, data_dir: str, window: str, horizon: int = 12) -> DataFrame:
-    months = month_bars_with_dividends(
-        read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "dividend_events")
-    )
+    # Closes alone decide these returns, so no dividends are read.
+    none = {c: F.lit(0) for c in ("div_le_last", "div_lt_last", "div_lt_first")}
+    months = month_bars(read_table(spark, data_dir, "daily_bars")).withColumns(none)
     return returns.study_return(months, window, "close", horizon)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from momentum_spark.jobs.warehouse import Warehouse, insert_absent
 from momentum_spark.operators import ingest
 from momentum_spark.sources import seed_csv
 from momentum_spark.sources.tables import read_table
@@ -52,7 +53,15 @@ def seeded_dividends(seed_lines: DataFrame, dividends: DataFrame) -> DataFrame:
     return seed_inserts(seed_csv.dividend_rows(seed_lines), dividends, ("amount",))
 
 
+def load_seed_files(wh: Warehouse, seed_lines: DataFrame) -> None:
+    """Append the seed files' new bars and dividends to the stored tables; a second load adds nothing."""
+    spark, keys = seed_lines.sparkSession, ["ticker", "snap_date"]
+    insert_absent(wh, seeded_prices(seed_lines, wh.read(spark, "daily_bars")), "daily_bars", keys)
+    insert_absent(wh, seeded_dividends(seed_lines, wh.read(spark, "dividend_events")), "dividend_events", keys)
+
+
 def seed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading the seed files through the insert-only merge."""
-    lines, bars = read_table(spark, data_dir, "seed_lines"), read_table(spark, data_dir, "daily_bars")
-    return distinct_keys(bars).unionByName(seeded_prices(lines, bars))
+    wh = Warehouse.over_data_dir(spark, data_dir, "seed", ("daily_bars", "dividend_events"))
+    load_seed_files(wh, read_table(spark, data_dir, "seed_lines"))
+    return distinct_keys(wh.read(spark, "daily_bars"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from momentum_spark.functions.dates import utc_clock
 from momentum_spark.functions.symbols import performance_url as page_url
 from momentum_spark.operators import frontier as fr
 from momentum_spark.operators import pages, ranking, snapshots
@@ -76,7 +77,7 @@ def page_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = pages.page_readings(read_table(spark, data_dir, "performance_pages")).where("parse_ok")
     return readings.join(urls, "url").select(
         "etf",
-        F.date_trunc("second", F.col("fetched_at").cast("timestamp_ntz")).cast("timestamp_ntz").alias("pull_timestamp"),
+        F.date_trunc("second", utc_clock("fetched_at")).cast("timestamp_ntz").alias("pull_timestamp"),
         F.col("one_year_raw").alias("return"),
     )
 

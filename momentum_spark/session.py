@@ -65,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = _LOCAL_ROOTS.get(id(spark.sparkContext))
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="momentum-")
         _LOCAL_ROOTS[id(spark.sparkContext)] = root
@@ -79,9 +79,5 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job, under the shared root."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "momentum-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder for one run of a job, under the shared root; Spark's first write creates it."""
+    return os.path.join(checkpoint_root(spark), "momentum-runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -31,6 +31,8 @@ from momentum_spark.operators.snapshots import distinct_readings
 from momentum_spark.session import checkpoint_root
 from momentum_spark.sources.schemas import SNAPSHOTS
 
+# Landed files that one batch takes at most.
+FILES_PER_BATCH = 1000
 READING_KEYS = ["etf", "pull_timestamp", "return"]
 CHANGES = T.StructType(
     [
@@ -40,8 +42,10 @@ CHANGES = T.StructType(
     ]
 )
 
+CHANGE_LOG = T.StructType([*CHANGES.fields, T.StructField("version", T.LongType()), T.StructField("valid", T.BooleanType())])
 
-def snapshot_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+
+def snapshot_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed snapshot files as a stream with the declared schema."""
     return (
         spark.readStream.schema(SNAPSHOTS)
@@ -72,13 +76,20 @@ def span_changes(readings: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def current_changes(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The change points that hold now: the newest version of each, without withdrawn ones."""
+    log = wh.read(spark, "changes", CHANGE_LOG)
+    newest = log.groupBy(*READING_KEYS).agg(F.max_by(F.struct("previous_return", "is_first", "valid"), "version").alias("v"))
+    return newest.where("v.valid").select(*READING_KEYS, "v.previous_return", "v.is_first")
+
+
 def process_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Store one batch's readings and emit the change points they create.
+    """Store one batch's readings and log how they alter the change points.
 
-    Spans start from all of the batch's readings, not only those new to
-    the table, so a batch replayed after a failure between the two writes
-    still emits its changes; the changes table's anti-join keeps each
-    change once.
+    From each fund's earliest reading in the batch on, the change points are
+    worked out anew and compared with those that hold.  Differences are
+    appended: new and altered ones, and withdrawals of those that a late
+    reading explains away.  Replaying a batch finds no difference.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
@@ -90,8 +101,16 @@ def process_batch(wh: Warehouse, batch: DataFrame) -> None:
         return
     recent = F.col("pull_timestamp") >= wall_clock(earliest)
     insert_absent(wh, readings, "readings", READING_KEYS, SNAPSHOTS, present_filter=recent)
-    changes = span_changes(wh.read(spark, "readings", SNAPSHOTS), readings)
-    insert_absent(wh, changes, "changes", READING_KEYS, CHANGES, present_filter=recent)
+    changes = span_changes(wh.read(spark, "readings", SNAPSHOTS), readings).select(*CHANGES.names)
+    since = readings.groupBy("etf").agg(F.min("pull_timestamp").alias("since"))
+    held = current_changes(spark, wh).where(recent).join(since, "etf").where("pull_timestamp >= since").select(*CHANGES.names)
+    sides = changes.withColumn("side", F.lit(1)).unionByName(held.withColumn("side", F.lit(-1)))
+    altered = sides.groupBy(*CHANGES.names).agg(F.sum("side").alias("side")).where("side != 0").checkpoint(eager=True)
+    # An altered change point is both gone in its old form and there in its new one; the new one counts.
+    log = altered.groupBy(*READING_KEYS).agg(F.max_by(F.struct("previous_return", "is_first", "side"), "side").alias("v"))
+    version = (wh.read(spark, "changes", CHANGE_LOG).agg(F.max("version")).first()[0] or 0) + 1
+    log = log.select(*READING_KEYS, "v.previous_return", "v.is_first", F.lit(version).cast("long").alias("version"), (F.col("v.side") > 0).alias("valid"))
+    wh.append(log, "changes", CHANGE_LOG)
 
 
 def start_change_alert(
@@ -100,7 +119,7 @@ def start_change_alert(
     landing_dir: str,
     checkpoint_dir: str,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the change-alert stream; with ``available_now`` it stops when the landing is drained."""

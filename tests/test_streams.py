@@ -12,10 +12,9 @@ from momentum_spark.jobs import refresh as R
 from momentum_spark.jobs.warehouse import Warehouse
 from momentum_spark.plans.snapshots import snapshot_change_points
 from momentum_spark.plans.streams import stream_ingest
-from momentum_spark.sources.schemas import REPORTS
 from momentum_spark.sources.tables import table_path
-from momentum_spark.streaming.alerts import CHANGES, start_change_alert
-from momentum_spark.streaming.ingest import start_ingest
+from momentum_spark.streaming.alerts import current_changes, start_change_alert
+from momentum_spark.streaming.ingest import current_reports, start_ingest
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
@@ -64,7 +63,7 @@ def test_ingest_stream_in_batches_with_restart(spark):
     # A new query on the same checkpoint: the restart picks up only the new files.
     start_ingest(spark, wh, landing, checkpoint, files_per_batch=2).awaitTermination()
 
-    got = rows_of(wh.read(spark, "reports", REPORTS))
+    got = rows_of(current_reports(spark, wh))
     assert_same_rows(got, rows_of(stream_ingest(spark, d)))
     assert len({(r[0], r[1], r[3]) for r in got}) == len(got), "no report row written twice"
 
@@ -81,5 +80,5 @@ def test_change_alert_stream_in_batches_with_restart(spark):
     start_change_alert(spark, wh, landing, checkpoint, files_per_batch=1).awaitTermination()
     publish(files[2:], landing, 2_000_000)
     start_change_alert(spark, wh, landing, checkpoint, files_per_batch=1).awaitTermination()
-    got = rows_of(wh.read(spark, "changes", CHANGES))
+    got = rows_of(current_changes(spark, wh))
     assert_same_rows(got, rows_of(snapshot_change_points(spark, d)))
