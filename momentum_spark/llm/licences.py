@@ -22,7 +22,7 @@ GAP = 3
 # A line without letters or digits also ends one.
 SENTENCE_END = r"(?<=[.!?:])\s+|[\r\n][^\p{L}\p{N}\r\n]*[\r\n]"
 # Every known sentence has one of these words, so a text without them needs no closer look.
-ANY_KNOWN = r"(?i)licen|permission|redistribution|software"
+ANY_KNOWN = r"(?i)licen|permission|redistribution|software|warranty"
 
 
 def normalised(sentence: Column) -> Column:

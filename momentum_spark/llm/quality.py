@@ -118,15 +118,16 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def _fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60, rate: float = 0.01):
+def _fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, steps: int = 4000, rate: float = 0.01):
     """Two layers fitted to the labels by Adam on shuffled batches."""
     rng = np.random.default_rng(0)
+    size = min(256, len(x))
     layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(())]
     first, second, step = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers], 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(x))
-        for at in range(0, len(x), 256):
-            a, b = x[order[at : at + 256]], y[order[at : at + 256]]
+        for at in range(0, len(x) - size + 1, size):
+            a, b = x[order[at : at + size]], y[order[at : at + size]]
             inner = np.tanh(a @ layers[0] + layers[1])
             error = (_sigmoid(inner @ layers[2] + layers[3]) - b) / len(a)
             back = np.outer(error, layers[2]) * (1 - inner**2)

@@ -92,7 +92,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     to_count = texts.join(broadcast_if_small(missing), same, "left_semi")
     count = F.arrow_udf(lambda t: pa.array(list(map(_counter(tokenizer), t.to_pylist())), pa.int64()), T.LongType())
     counted = to_count.select(F.lit(version).alias("tokenizer"), "content", count("text").alias("n_tokens"))
-    counted.write.mode("append").parquet(cache)
+    counted.dropDuplicates(["content"]).write.mode("append").parquet(cache)
 
     return contents.join(stored_counts(spark, cache, version), "content").select("doc_id", "n_bytes", "n_tokens")
 
