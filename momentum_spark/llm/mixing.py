@@ -9,7 +9,7 @@ which its documents are taken.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from momentum_spark.llm.storage import broadcast_if_small, read_table, saved
@@ -18,6 +18,7 @@ SHARE = 0.5  # of all tokens, to be taken
 SMOOTHING = 0.5  # target shares are natural shares to this power
 TOLERANCE = 0.002
 ROUNDS = 20
+FEW_CELLS = 100_000  # so many are fitted in one task; more are spread over the cluster
 MARGINALS = ("source", "lang", "topic")
 
 
@@ -47,6 +48,13 @@ def smoothed_targets(cells: DataFrame, column: str, power: float = SMOOTHING) ->
     return sums.withColumn("target", F.col("target") / total)
 
 
+def _with_sums(cells: DataFrame, column: str, few: bool) -> DataFrame:
+    """Add ``_sum``, the weight of all cells that share a value of ``column``."""
+    if few:  # one task holds all cells, so a window needs no shuffle
+        return cells.withColumn("_sum", F.sum("weight").over(Window.partitionBy(column)))
+    return cells.join(cells.groupBy(column).agg(F.sum("weight").alias("_sum")), column)
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float = SHARE) -> DataFrame:
     """Add ``weight``, the tokens to take from each cell.
 
@@ -56,21 +64,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float = SHARE)
     moves less than ``TOLERANCE`` of the weight, or after ``ROUNDS`` rounds.  Where a value
     holds fewer tokens than its target asks for, all of them are taken.
     """
+    columns = [*cells.columns, "weight"]
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    few = cells.limit(FEW_CELLS + 1).count() <= FEW_CELLS
+    for column, target in targets.items():
+        goal = (F.col("target") * share * total).alias(f"_goal_{column}")
+        cells = cells.join(target.select(column, goal), column, "left")
     cells = saved(cells.withColumn("weight", F.col("tokens") * F.lit(share)), "cells")
     for _ in range(ROUNDS):
-        new = cells.withColumn("_old", F.col("weight"))
-        for column, target in targets.items():
-            sums = new.groupBy(column).agg(F.sum("weight").alias("_sum")).join(target, column)
-            factor = sums.select(column, (F.col("target") * share * total / F.greatest("_sum", F.lit(1e-9))).alias("_factor"))
-            scaled = F.least(F.col("tokens").cast("double"), F.col("weight") * F.coalesce("_factor", F.lit(0.0)))
-            new = new.join(factor, column, "left").withColumn("weight", scaled).drop("_factor")
+        new = (cells.coalesce(1) if few else cells).withColumn("_old", F.col("weight"))
+        for column in targets:
+            factor = F.coalesce(f"_goal_{column}", F.lit(0.0)) / F.greatest("_sum", F.lit(1e-9))
+            scaled = F.least(F.col("tokens").cast("double"), F.col("weight") * factor)
+            new = _with_sums(new, column, few).withColumn("weight", scaled).drop("_sum")
         new = saved(new, "cells")
         cells = new.drop("_old")
         moved, held = new.agg(F.sum(F.abs(F.col("weight") - F.col("_old"))), F.sum("weight")).first()
         if (moved or 0) <= TOLERANCE * (held or 0):
             break
-    return cells
+    return cells.select(columns)
 
 
 def sampling_weights(docs: DataFrame, tokens: Column, topic: Column, share: float = SHARE, seed: int = 0) -> DataFrame:
@@ -88,7 +100,7 @@ def sampling_weights(docs: DataFrame, tokens: Column, topic: Column, share: floa
     filled = cells.filter("tokens > 0")
     weights = rake(filled, {k: smoothed_targets(filled, k) for k in keys}, share)
     chances = weights.select(*keys, (F.col("weight") / F.col("tokens")).alias("probability"))
-    joined = docs.withColumns(keys).join(broadcast_if_small(chances, 100_000), list(keys), "left").drop(*keys)
+    joined = docs.withColumns(keys).join(broadcast_if_small(chances, FEW_CELLS), list(keys), "left").drop(*keys)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     joined = joined.withColumn("probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(F.lit(share)))
     return joined.withColumn("sampled", chance < F.col("probability"))

@@ -19,6 +19,7 @@ from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, winnow
 from momentum_spark.llm.licence_rules import RULES, SENTENCES
 from momentum_spark.llm.licences import ANY_KNOWN, find_licences
 from momentum_spark.llm.line_dedup import patience_matches, remove_repeated_lines
+from momentum_spark.llm import mixing
 from momentum_spark.llm.mixing import sampling_weights, text_form, word_count
 from momentum_spark.llm.near_duplicates import dart_signatures, keep_first_of_class, near_duplicate_classes
 from momentum_spark.llm.neighbours import nearest_vectors
@@ -169,6 +170,16 @@ def test_mixing_meets_targets(spark, odd):
     assert sampling_weights(empty(spark), word_count("text"), text_form("text")).count() == 0
 
 
+def test_many_mixing_cells_are_fitted_alike(spark, monkeypatch):
+    cells = spark.createDataFrame([(f"s{i % 7}", f"l{i % 3}", 10 + i * i) for i in range(21)], "source string, lang string, tokens long")
+    targets = {c: mixing.smoothed_targets(cells, c) for c in ("source", "lang")}
+    in_one_task = sorted(mixing.rake(cells, targets).collect())
+    monkeypatch.setattr(mixing, "FEW_CELLS", 5)
+    spread = sorted(mixing.rake(cells, targets).collect())
+    assert [r[:3] for r in spread] == [r[:3] for r in in_one_task] and len(spread) == 21
+    assert [r["weight"] for r in spread] == pytest.approx([r["weight"] for r in in_one_task])
+
+
 def test_quality_on_held_out_rows(spark, odd):
     good = {i: prose(i, 60) for i in range(0, 400, 2)}
     bad = {i: " ".join(w + "$$$" for w in prose(i, 60).split()) for i in range(1, 400, 2)}
