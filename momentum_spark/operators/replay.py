@@ -10,10 +10,11 @@ tables per day.  The replay instead computes the same sequence directly:
 
 * A ticker's newest date after run ``d`` is the later of its stored newest
   date and the newest bar date it was fed on or before ``d``.  The gate can
-  never change that maximum: a gated-out bar is older than ``F0(d) - 7``,
-  and every stored ticker has already reached ``F0(d)``.  (The one case it
-  could is a ticker that is not stored yet and whose every bar is gated out;
-  its newest date would then appear a run early.)
+  never change that maximum for a stored ticker: a gated-out bar is older than
+  ``F0(d) - 7``, and every stored ticker has already reached ``F0(d)``.
+* A ticker that is not stored yet counts from the first day on which a bar of it
+  passes the gate.  Such tickers can move later gates, so they are settled by
+  repetition; without any, there is none.
 * So each ticker gets one row per run day, built by exploding the run days
   inside its own partition: its newest date before and after the run, as
   running maxima.  ``F0(d)`` is a per-day ``min`` over those rows, and a
@@ -24,12 +25,14 @@ tables per day.  The replay instead computes the same sequence directly:
 
 The grid has one row per ticker and run day.  That grows with the tickers
 and the calendar, well below the feed's one row per bar per download.
-Reports are ranked over the replayed tables at each reported month start.
+Each report is ranked on what had arrived by its run day: the first and last bar
+of every month and arrival day are kept, and each reported fund gets a copy of
+them for each day that reports it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from momentum_spark.functions.dates import utc_clock
@@ -43,26 +46,43 @@ def run_days(feed: DataFrame) -> DataFrame:
     return feed.where(ingest.storable(feed)).withColumn("run_day", F.to_date(utc_clock("pulled_at")))
 
 
-def latest_grid(fed: DataFrame, bars: DataFrame) -> DataFrame:
-    """(ticker, run_day, latest_before, latest_after) for every stored or fed ticker and run day."""
-    runs = fed.select("run_day").distinct()
-    days = runs.agg(F.min("run_day").alias("first"), F.max("run_day").alias("last")).first()
-    first_day, last_day = (F.lit(days["first"]), F.lit(days["last"])) if days else (F.lit(None), F.lit(None))
-    day_max = fed.groupBy("ticker", "run_day").agg(F.max("bar_date").alias("day_max"))
-    stored = fr.latest_dates(bars)
+def latest_grid(fed: DataFrame, bars: DataFrame, lookback_days: int = ingest.LOOKBACK_DAYS) -> DataFrame:
+    """(ticker, run_day, latest_before, latest_after) for every run day and ticker that is or gets stored."""
+    # Read several times below, so both are materialised in the shared checkpoint folder.
+    checkpoint_root(fed.sparkSession)
+    day_max = fed.groupBy("ticker", "run_day").agg(F.max("bar_date").alias("day_max")).checkpoint(eager=True)
+    stored = fr.latest_dates(bars).checkpoint(eager=True)
+    runs = day_max.select("run_day").distinct()
+    known = day_max.join(stored, "ticker", "left_semi")
+    unknown = day_max.join(stored, "ticker", "left_anti")
+    grid = _running_latest(known, stored, runs)
+    if unknown.isEmpty():
+        return grid
+    gates = None
+    while True:
+        by_day = daily_gates(grid, lookback_days)
+        # One row per run day.  A day's gate depends on earlier days only, so this ends.
+        found = {r["run_day"]: r["gate"] for r in by_day.collect()}
+        if found == gates:
+            return grid
+        gates = found
+        passed = unknown.join(by_day, "run_day", "left").where(F.col("gate").isNull() | (F.col("day_max") >= F.col("gate")))
+        grid = _running_latest(known.unionByName(passed.select(*known.columns)), stored, runs)
+
+
+def _running_latest(day_max: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each ticker's newest date before and after every run day, from its stored one and what it was fed."""
     tickers = stored.select("ticker").unionByName(day_max.select("ticker")).distinct()
+    days = [F.lit(r["run_day"]) for r in runs.where("run_day is not null").collect()]  # bounded by the calendar
     grid = (
-        tickers.select("ticker", F.explode(F.sequence(first_day, last_day)).alias("run_day"))
-        .join(runs, "run_day", "left_semi")
+        tickers.select("ticker", F.explode(F.array(*days).cast("array<date>")).alias("run_day"))
         .join(day_max, ["ticker", "run_day"], "left")
         .join(stored, "ticker", "left")
     )
     by_day = Window.partitionBy("ticker").orderBy("run_day")
     fed_before = F.max("day_max").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     fed_through = F.max("day_max").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    # The grid feeds the gates, the rollovers and, through the gates, the
-    # inserts; it is materialised once in the shared checkpoint folder.
-    checkpoint_root(grid.sparkSession)
+    # The grid feeds the gates, the rollovers and, through the gates, the inserts.
     return grid.select(
         "ticker",
         "run_day",
@@ -117,3 +137,32 @@ def basket_rollovers(member_rows: DataFrame, grid: DataFrame) -> DataFrame:
     return per_day.where(moved).select(
         "run_day", "basket_id", "old_frontier", "new_frontier", F.trunc("new_frontier", "month").alias("report_month")
     )
+
+
+def month_edges(bars: DataFrame, *by: str) -> DataFrame:
+    """The first and last bar of each ticker and month, and of each value of ``by`` in it."""
+    bar = F.struct("snap_date", "close", "close_adj")
+    edges = bars.groupBy("ticker", F.trunc("snap_date", "month").alias("month"), *by).agg(
+        F.array(F.min_by(bar, "snap_date"), F.max_by(bar, "snap_date")).alias("edges")
+    )
+    return edges.select("ticker", *by, F.inline("edges"))
+
+
+def at_run_day(ticker: str = "ticker", run_day: str = "run_day") -> Column:
+    """Names a ticker's history as it stood on a run day; :func:`ticker_of` undoes it."""
+    return F.concat(F.date_format(run_day, "yyyy-MM-dd"), F.lit(" "), F.col(ticker))
+
+
+def ticker_of(name: str) -> Column:
+    return F.substr(F.col(name), F.lit(12))
+
+
+def as_arrived(stored: DataFrame, inserted: DataFrame, reported: DataFrame) -> DataFrame:
+    """Stored rows, and those inserted by then, for each (ticker, run_day) of ``reported``.
+
+    ``inserted`` has the columns of ``stored`` and ``arrived``.  ``ticker`` becomes the name
+    that :func:`at_run_day` gives.
+    """
+    rows = stored.withColumn("arrived", F.lit(None).cast("date")).unionByName(inserted)
+    seen = rows.join(reported, "ticker").where(F.col("arrived").isNull() | (F.col("arrived") <= F.col("run_day")))
+    return seen.withColumn("ticker", at_run_day()).select(*stored.columns)

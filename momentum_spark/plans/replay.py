@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from momentum_spark.operators import frontier as fr
 from momentum_spark.operators import replay
-from momentum_spark.plans.ranking import RANKED_COLUMNS, ranked_at_anchors
+from momentum_spark.operators.history import month_bars_with_dividends
+from momentum_spark.operators.ranking import member_returns, rank_members
+from momentum_spark.operators.returns import trailing_returns_from_months
+from momentum_spark.plans.ranking import RANKED_COLUMNS, month_bounds
 from momentum_spark.sources.tables import read_table
 
 REPLAY_COLUMNS = ["run_day", "basket_id", "report_month", *RANKED_COLUMNS[1:]]
@@ -15,23 +18,24 @@ REPLAY_COLUMNS = ["run_day", "basket_id", "report_month", *RANKED_COLUMNS[1:]]
 
 def replay_reports(bars: DataFrame, dividends: DataFrame, basket_members: DataFrame, feed: DataFrame,
                    horizon: int = 12) -> DataFrame:
-    """Report rows of every daily run, tagged with the run's day."""
+    """Report rows of every daily run, ranked on what had arrived by the run's day."""
     fed = replay.run_days(feed)
     grid = replay.latest_grid(fed, bars)
     gates = replay.daily_gates(grid)
     new_bars, new_divs = replay.replayed_inserts(fed, gates, bars, dividends)
-    all_bars = bars.select("ticker", "snap_date", "close", "close_adj").unionByName(
-        new_bars.select("ticker", "snap_date", "close", "close_adj")
-    )
-    all_divs = dividends.select("ticker", "snap_date", "amount").unionByName(new_divs.select("ticker", "snap_date", "amount"))
     member_rows = fr.members(basket_members)
-    rollovers = replay.basket_rollovers(member_rows, grid)
-    basket_months = rollovers.select("basket_id", "report_month").distinct()
-    reporting = member_rows.join(basket_months.select("basket_id").distinct(), "basket_id", "left_semi")
-    ranked = ranked_at_anchors(all_bars, all_divs, reporting, basket_months, horizon)
-    return rollovers.select("run_day", "basket_id", "report_month").join(ranked, ["basket_id", "report_month"]).select(
-        *REPLAY_COLUMNS
-    )
+    rollovers = replay.basket_rollovers(member_rows, grid).select("run_day", "basket_id", "report_month").checkpoint(eager=True)
+    reporting = member_rows.join(rollovers, "basket_id")
+    reported = reporting.select("ticker", "run_day").distinct()
+    edges = replay.month_edges(new_bars.withColumnRenamed("run_day", "arrived"), "arrived")
+    seen_bars = replay.as_arrived(replay.month_edges(bars), edges, reported)
+    paid = new_divs.withColumnRenamed("run_day", "arrived")
+    seen_divs = replay.as_arrived(dividends.select("ticker", "snap_date", "amount"), paid, reported)
+    lo, hi = month_bounds(rollovers, "report_month")
+    panel = trailing_returns_from_months(month_bars_with_dividends(seen_bars, seen_divs), lo, hi, horizon)
+    anchored = reporting.withColumn("end_anchor", F.col("report_month")).withColumn("ticker", replay.at_run_day())
+    ranked = rank_members(member_returns(anchored, panel), "total_return", ("basket_id", "run_day"))
+    return ranked.withColumn("ticker", replay.ticker_of("ticker")).select(*REPLAY_COLUMNS)
 
 
 def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:

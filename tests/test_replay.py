@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from momentum_spark.jobs import refresh as R
 from momentum_spark.jobs.warehouse import Warehouse
-from momentum_spark.plans.replay import daily_run_replay, frontier_history, replay_gates
+from momentum_spark.plans.replay import daily_run_replay, frontier_history, replay_gates, replay_reports
+from momentum_spark.session import work_dir
+from momentum_spark.sources.schemas import TABLES
 from momentum_spark.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
@@ -34,3 +38,37 @@ def test_frontier_history_holds_every_rollover(spark):
     months = history.select("run_day", "basket_id", F.trunc("frontier", "month").alias("report_month"))
     assert rollovers.exceptAll(months).count() == 0
     assert history.where(F.col("stale_days") < 0).count() == 0
+
+
+def test_replay_ranks_on_what_had_arrived(spark):
+    """A month-end bar that comes a day late, and a fund whose old bars are never stored; all made up for the test."""
+    def bar(ticker, day, close):
+        return (ticker, dt.date.fromisoformat(day), close, close, close, close, close, 10)
+
+    def fed(pull, ticker, day, close, at):
+        return (pull, ticker, dt.date.fromisoformat(day), close, close, close, close, close, 10, 0.0, dt.datetime.fromisoformat(at + " 22:00:00"))
+
+    history = [bar(t, f"{y}-{m:02d}-28", c) for t, c in (("A.TO", 10.0), ("B.TO", 20.0)) for y, m in [(2024, 12), *((2025, k) for k in range(1, 13))]]
+    tables = {
+        "daily_bars": [*history, bar("A.TO", "2026-01-29", 11.0), bar("B.TO", "2026-01-29", 21.0)],
+        "dividend_events": [("A.TO", dt.date(2025, 6, 2), 0.5)],
+        "basket_members": [(1, 0, "A.TO"), (1, 1, "B.TO")],
+        "quote_feed": [
+            fed(1, "A.TO", "2026-02-02", 12.0, "2026-02-02"), fed(2, "B.TO", "2026-02-02", 22.0, "2026-02-02"),
+            fed(3, "A.TO", "2026-01-30", 19.0, "2026-02-03"), fed(4, "OLD.TO", "2025-11-03", 5.0, "2026-02-02"),
+            fed(5, "B.TO", "2026-03-02", 23.0, "2026-03-02"), fed(6, "A.TO", "2026-03-02", 13.0, "2026-03-02"),
+        ],
+    }
+    frames = {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in tables.items()}
+    replayed = rows_of(replay_reports(*(frames[t] for t in ("daily_bars", "dividend_events", "basket_members", "quote_feed"))))
+    assert {(r[0], r[2]) for r in replayed} == {(dt.date(2026, 2, 2), dt.date(2026, 2, 1)), (dt.date(2026, 3, 2), dt.date(2026, 3, 1))}
+
+    wh = Warehouse(work_dir(spark, "test-late-replay"))
+    for name in R.STORED_TABLES:
+        if name in frames:
+            wh.append(frames[name], name)
+    got = []
+    for day in (dt.date(2026, 2, 2), dt.date(2026, 2, 3), dt.date(2026, 3, 2)):
+        out = R.refresh(spark, wh, frames["quote_feed"].where(F.to_date("pulled_at") == day), f"day-{day}")
+        got += [(day, *r) for r in rows_of(out)]
+    assert_same_rows(got, replayed)
