@@ -106,6 +106,16 @@ REPORTS = T.StructType(
     ]
 )
 
+# The message that announces a basket's report.
+MESSAGES = T.StructType(
+    [
+        T.StructField("basket_id", T.LongType()),
+        T.StructField("report_month", T.DateType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # A run's staged feed bars: accepted, in the look-back, prices rounded to
 # cents, in the stored layout, with the download they came from.
 STAGING = T.StructType(
@@ -158,6 +168,7 @@ TABLES = {
 # Tables the jobs write, beside the stored ones.
 JOB_TABLES = {
     "reports": REPORTS,
+    "messages": MESSAGES,
     "quarantine": QUARANTINE,
     "frontier_log": FRONTIER_LOG,
     "ticker_log": TICKER_LOG,

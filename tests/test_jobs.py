@@ -30,7 +30,13 @@ def test_rerun_and_retry_add_nothing(spark, scale):
     first = rows_of(R.refresh(spark, wh, feed, "day-1"))
     after_first = _counts(spark, wh)
     assert first, "the feed moves some basket into a new month"
+    leaders = {(r[0], r[1]): r[3] for r in first if r[-1]}
+    messages = {(r["basket_id"], r["report_month"]): r for r in wh.read(spark, "messages").collect()}
+    assert messages.keys() == {(r[0], r[1]) for r in first}
+    for key, ticker in leaders.items():
+        assert messages[key]["subject"].startswith(ticker.split(".")[0]) and "<table>" in messages[key]["body"]
     retry = rows_of(R.refresh(spark, wh, feed, "day-1"))
+    assert wh.read(spark, "messages").count() == len(messages)
     assert _counts(spark, wh) == after_first
     assert_same_rows(retry, first)
     rerun = rows_of(R.refresh(spark, wh, feed, "day-2"))
