@@ -1,26 +1,37 @@
-"""Removing passages that an earlier document already has, by aligning lines.
+"""Removing passages that an earlier document already has.
 
-A line leads to the first document that has it, so documents with common lines
-find each other without pairing all holders of a frequent line.  Each later
-document is aligned with those earlier ones by patience diff on line hashes:
+First, lines are aligned.  A line leads to the first document that has it, and each
+later document is aligned with those earlier ones by patience diff on line hashes:
 lines that are unique in both anchor the alignment, which then grows around them.
-Aligned blocks of enough words are deleted from the later document.
+This finds most copied text at the cost of one row a line.
+
+Then every run of 50 words that no aligned passage holds is looked up among the runs
+of all earlier documents, wherever in a line it starts.  Runs within an aligned passage
+can be left out, as the earlier document has them too.  A run's key is the smallest hash
+of the half runs in it.  Neighbouring runs mostly share their key, so a first look at the
+few keys tells which runs can occur twice at all.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from momentum_spark.llm.hashing import SPACE, WORD, chunks, lists, mix, tokens
 from momentum_spark.llm.storage import broadcast_if_small, read_table, saved
 
 BLOCK_WORDS = 50  # a common block with fewer words stays
 RARE_WORDS = 8  # words of lines that no document before the earlier one has, for a pair to be aligned
+HALF = BLOCK_WORDS // 2
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))  # the bytes that \s matches
+PASSAGES = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -62,33 +73,46 @@ def _anchors(a: list[int], b: list[int], i: int, i_end: int, j: int, j_end: int)
     return chain[::-1]
 
 
-def common_lines(later: list[int], words: list[int], earlier: list[int], least: int = BLOCK_WORDS) -> list[int]:
-    """Places in ``later`` of aligned blocks that hold at least ``least`` words."""
-    out, block, before = [], [], None
+def common_passages(later: list[int], words: list[int], earlier: list[int], least: int = BLOCK_WORDS) -> list[tuple[int, int]]:
+    """First word and end of each aligned block in ``later`` that holds at least ``least`` words."""
+    starts = [0, *accumulate(words)]
+    out, first, before = [], 0, None
     for i, j in [*patience_matches(later, earlier), (-1, -1)]:
         if before != (i - 1, j - 1):
-            if sum(words[k] for k in block) >= least:
-                out += block
-            block = []
-        block.append(i)
+            if before and starts[before[0] + 1] - starts[first] >= least:
+                out.append((starts[first], starts[before[0] + 1]))
+            first = i
         before = (i, j)
     return out
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _passages(found: list[list[tuple[int, int]]]) -> pa.Array:
+    return pa.array([[{"first": a, "end": b} for a, b in row] for row in found], pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
+
+
+@F.arrow_udf(PASSAGES)
 def _common(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
     rows = zip(later, words, earlier)
-    return pa.array([common_lines(*(x.as_py() for x in row)) for row in rows], pa.list_(pa.int32()))
+    return _passages([common_passages(*(x.as_py() for x in row)) for row in rows])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): places from 0 of the lines that repeat an earlier document's passage.
+@F.arrow_udf(PASSAGES)
+def _merged(passages: pa.Array) -> pa.Array:
+    """Overlapping and adjoining passages as one, in text order."""
+    out = []
+    for row in passages:
+        first, end = (row.values.field(k).to_numpy() for k in ("first", "end"))
+        order = np.argsort(first, kind="stable")
+        first, end = first[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(first[1:] > end[:-1]) + 1
+        out.append(list(zip(first[np.append(0, new)].tolist(), end[np.append(new - 1, len(end) - 1)].tolist())))
+    return _passages(out)
 
-    Only documents with such lines have a row.  Earlier means a smaller doc_id; lines
-    are equal if they are so without outer white space.
-    """
+
+def aligned_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, first, end): words from 0 of passages whose lines an earlier document has in the same order."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    rows = docs.filter("doc_id is not null").select(
+    rows = docs.select(
         "doc_id",
         F.transform(lines, lambda s: F.xxhash64(F.trim(s))).alias("hashes"),
         F.transform(lines, lambda s: F.regexp_count(s, F.lit(r"\S+"))).alias("words"),
@@ -102,25 +126,139 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = saved(pairs.select("doc_id", "earlier"), "overlapping-documents")
 
     earlier = rows.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("old"))
-    aligned = pairs.join(earlier, "earlier").join(rows, "doc_id").select("doc_id", _common("hashes", "words", "old").alias("lines"))
-    return aligned.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    aligned = pairs.join(earlier, "earlier").join(rows, "doc_id").select("doc_id", _common("hashes", "words", "old").alias("passages"))
+    return aligned.select("doc_id", F.inline("passages"))
+
+
+def _runs(texts: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, key, first word and row of every run of ``BLOCK_WORDS`` words that lies in none of its row's passages."""
+    words, rows = tokens(texts, np.where(WHITE, SPACE, WORD))
+    n = len(words) - BLOCK_WORDS + 1
+    if n <= 0:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    base = np.uint64(0x9E3779B97F4A7C15)
+    half = np.zeros(len(words) - HALF + 1, np.uint64)
+    for k in range(HALF):
+        half = half * base + words[k : k + len(half)]
+    half = mix(half)
+    key, width = half, 1
+    while width * 2 <= BLOCK_WORDS - HALF + 1:
+        key = np.minimum(key[:-width], key[width:])
+        width *= 2
+    key = np.minimum(key[:n], key[-n:])
+    starts = np.searchsorted(rows, np.arange(len(texts)))
+    keep = rows[:n] == rows[-n:]
+    for start, found in zip(starts.tolist(), passages.to_pylist()):
+        for p in found or []:
+            keep[start + p["first"] : start + p["end"] - BLOCK_WORDS + 1] = False
+    at = np.flatnonzero(keep)
+    return mix(half[at] * base + half[at + BLOCK_WORDS - HALF]), key[at], at - starts[rows[at]], rows[at]
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _keys(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    """Keys of a text's runs, each once for neighbouring runs that share it."""
+    keys, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for first, part in chunks(texts):
+        _, key, _, row = _runs(part, passages.slice(first, len(part)))
+        new = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))[: len(key)]
+        keys.append(key[new])
+        rows.append(row[new] + first)
+    return lists(np.concatenate(keys).view(np.int64), np.concatenate(rows), len(texts))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("first", T.IntegerType())])))
+def _runs_with_keys(texts: pa.Array, passages: pa.Array, keys: pa.Array) -> pa.Array:
+    """Hash and first word of the runs that have one of their text's given keys."""
+    hashes, places, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for first, part in chunks(texts):
+        run, key, place, row = _runs(part, passages.slice(first, len(part)))
+        # A key given for one text is given for all that have it.
+        pick = np.isin(key, keys.slice(first, len(part)).flatten().to_numpy().view(np.uint64))
+        hashes.append(run[pick])
+        places.append(place[pick])
+        rows.append(row[pick] + first)
+    rows = np.concatenate(rows)
+    hashes = lists(np.concatenate(hashes).view(np.int64), rows, len(texts))
+    found = pa.StructArray.from_arrays([hashes.values, pa.array(np.concatenate(places).astype(np.int32))], ["hash", "first"])
+    return pa.ListArray.from_arrays(hashes.offsets, found)
+
+
+def _first_holders(each: DataFrame, name: str) -> DataFrame:
+    """(hash, earlier): the first document of each hash that several documents have."""
+    firsts = each.groupBy("hash").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest")).filter("earlier < latest")
+    return broadcast_if_small(saved(firsts.select("hash", "earlier"), name))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, passages): first word from 0 and end of all passages of 50 words or more that an earlier document has.
+
+    Only documents with such passages have a row.  Earlier means a smaller doc_id; words
+    are what white space separates.
+    """
+    docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    aligned = saved(aligned_passages(docs), "aligned-passages")
+    known = aligned.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("passages"))
+    texts = docs.join(broadcast_if_small(saved(known, "aligned-documents")), "doc_id", "left")
+
+    keys = saved(texts.select("doc_id", _keys("text", "passages").alias("keys")).filter(F.size("keys") > 0), "run-keys")
+    each = keys.select("doc_id", F.explode("keys").alias("hash"))
+    shared = each.join(_first_holders(each, "shared-keys"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("keys"))
+    runs = texts.join(saved(shared, "documents-with-shared-keys"), "doc_id")
+    runs = saved(runs.select("doc_id", F.inline(_runs_with_keys("text", "passages", "keys"))), "runs")
+    held = runs.join(_first_holders(runs, "shared-runs"), "hash").filter("earlier < doc_id")
+    held = held.select("doc_id", "first", (F.col("first") + BLOCK_WORDS).alias("end"))
+    found = aligned.union(held).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("passages"))
+    return found.select("doc_id", _merged("passages").alias("passages"))
+
+
+def without_passages(text: str, passages: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the words of ascending, separate passages, and the number of lines that lost words.
+
+    Of the white space before and after a passage, that with more line breaks stays;
+    at either end of the text, none does.
+    """
+    data = text.encode("utf-8", "surrogatepass")
+    codes = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], WHITE[codes], [True]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    breaks = np.cumsum(codes == ord("\n"))
+    out, done, lines = [], 0, set()
+    for first, end in passages:
+        end = min(end, len(starts))
+        if first >= end:  # of another text with the same doc_id
+            continue
+        lines.update(np.unique(breaks[starts[first:end]]).tolist())
+        before = data[ends[first - 1] : starts[first]] if first else b""
+        after = data[ends[end - 1] : starts[end]] if end < len(starts) else b""
+        out.append(data[done : ends[first - 1]] if first else b"")
+        out.append(max(before, after, key=lambda s: s.count(b"\n")) if first and end < len(starts) else b"")
+        done = starts[end] if end < len(starts) else len(data)
+    return b"".join([*out, data[done:]]).decode("utf-8", "surrogatepass"), len(lines)
+
+
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("lines", T.IntegerType())]))
+def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), passages.to_pylist())
+    found = [(None, 0) if t is None else without_passages(t, [(p["first"], p["end"]) for p in ps]) for t, ps in rows]
+    return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.string()), pa.array([n for _, n in found], pa.int32())], ["text", "lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without passages of 50 words or more that an earlier document has.
 
-    Adds ``removed_lines``, the number of deleted lines; a column of that name is
-    replaced.  The earliest document keeps a passage.  A copy of a whole text is left with
-    an empty text.  All rows stay, those without repeated passages unchanged, and null
-    texts and rows with a null doc_id too.  Rows that repeat a doc_id are taken for one document.
+    Passages may start and end within a line.  Adds ``removed_lines``, the number of lines
+    that lost some or all of their words; a column of that name is replaced.  The earliest
+    document keeps a passage.  A copy of a whole text is left with an empty text.  All rows
+    stay, those without repeated passages unchanged, and null texts and rows with a null
+    doc_id too.  Rows that repeat a doc_id are taken for one document.
     """
-    found = saved(repeated_lines(docs), "repeated-lines").select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    found = saved(repeated_passages(docs), "repeated-passages").select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
     joined = docs.join(broadcast_if_small(found), F.col("doc_id") == F.col("_id"), "left")
-    joined = joined.withColumn("_split", F.when(F.col("_lines").isNotNull(), F.split("text", "\n")))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_lines"), lambda n: F.get("_split", n))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
-    return joined.withColumns({"text": text, "removed_lines": removed}).drop("_id", "_lines", "_split")
+    changed = F.col("_passages").isNotNull()
+    joined = joined.withColumn("_left", _without(F.when(changed, F.col("text")), "_passages"))
+    text = F.when(changed, F.col("_left.text")).otherwise(F.col("text"))
+    return joined.withColumns({"text": text, "removed_lines": F.col("_left.lines")}).drop("_id", "_passages", "_left")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,16 @@ def test_patience_and_repeated_passages(spark, odd):
     assert remove_repeated_lines(empty(spark)).count() == 0
 
 
+def left_of(spark, texts: dict[int, str]) -> dict[int, str]:
+    return {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
+
+
+def test_repeated_passage_within_lines(spark):
+    passage = prose(11, 50).replace("\n", " ")  # made-up text
+    texts = {1: f"one {passage} two", 2: f"Other start {passage} other end.\n\nNext", 3: f"a\n\nb {passage}\nc", 4: passage[passage.index(" ") + 1 :]}
+    assert left_of(spark, texts) == {1: texts[1], 2: "Other start other end.\n\nNext", 3: "a\n\nb\nc", 4: texts[4]}
+
+
 def test_winnowing_matches_its_definition():
     text = prose(1, 200)
     hashes, places = winnow(text)
