@@ -116,6 +116,12 @@ def test_repeated_passage_within_lines(spark):
     assert left_of(spark, texts) == {1: texts[1], 2: "Other start other end.\n\nNext", 3: "a\n\nb\nc", 4: texts[4]}
 
 
+def test_passage_whose_lines_have_other_first_holders(spark):
+    passage = prose(12, 60)  # made-up text
+    texts = {i: f"own {i}\n{line}" for i, line in enumerate(passage.split("\n"))} | {7: f"seven\n{passage}", 8: f"eight\n{passage}\nend"}
+    assert left_of(spark, texts) == texts | {8: "eight\nend"}
+
+
 def test_winnowing_matches_its_definition():
     text = prose(1, 200)
     hashes, places = winnow(text)
