@@ -122,6 +122,12 @@ def test_passage_whose_lines_have_other_first_holders(spark):
     assert left_of(spark, texts) == texts | {8: "eight\nend"}
 
 
+def test_passages_repeated_or_swapped(spark):
+    a, b, c = (prose(seed, 60) for seed in (13, 14, 15))  # made-up text
+    texts = {1: f"{a}\nmid\n{a}", 2: f"two\n{a}\nend", 3: f"x\n{a}\ny\n{a}\nz", 4: f"{b}\nbetween\n{c}", 5: f"{c}\nother\n{b}"}
+    assert left_of(spark, texts) == {1: texts[1], 2: "two\nend", 3: "x\ny\nz", 4: texts[4], 5: "other"}
+
+
 def test_winnowing_matches_its_definition():
     text = prose(1, 200)
     hashes, places = winnow(text)
