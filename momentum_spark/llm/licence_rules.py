@@ -36,7 +36,30 @@ SENTENCES = {
     "gpl-grant-2": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                     "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
     "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+                 "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+                 "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
                  "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."],
+    "lgpl-3-name": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "lgpl-2.1-name": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "agpl-3-name": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "lgpl-grant-3": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "lgpl-grant-2.1": [f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                       "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+                       for what in ("library", "program")],
+    "agpl-grant-3": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "epl-2-name": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+                   f"available at {address}" for address in ("https://www.eclipse.org/legal/epl-2.0/", "http://www.eclipse.org/legal/epl-2.0")],
+    "epl-1-name": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+                   "accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"],
+    "cc0-name": ["Licensed under CC0 1.0.", "This work is licensed under CC0 1.0.", "This work is licensed under CC0 1.0 Universal."],
+    "cc0-waiver": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+                   "software to the public domain worldwide."],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
+    "unlicense-use": ["Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+                      "a compiled binary, for any purpose, commercial or non-commercial, and by any means."],
+    "boost-name": ["Distributed under the Boost Software License, Version 1.0."],
     "mpl-2-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
     "cc-by-nc-4-name": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0.",
                         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
@@ -63,6 +86,22 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-grant-3", "gpl-hope"]),
     ("GPL-2.0-or-later", ["gpl-grant-2"]),
     ("GPL-2.0-or-later", ["gpl-grant-2", "gpl-hope"]),
+    ("LGPL-3.0-only", ["lgpl-3-name"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-name"]),
+    ("AGPL-3.0-only", ["agpl-3-name"]),
+    ("LGPL-3.0-or-later", ["lgpl-grant-3"]),
+    ("LGPL-3.0-or-later", ["lgpl-grant-3", "gpl-hope"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant-2.1"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant-2.1", "gpl-hope"]),
+    ("AGPL-3.0-or-later", ["agpl-grant-3"]),
+    ("AGPL-3.0-or-later", ["agpl-grant-3", "gpl-hope"]),
+    ("EPL-2.0", ["epl-2-name"]),
+    ("EPL-1.0", ["epl-1-name"]),
+    ("CC0-1.0", ["cc0-name"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("Unlicense", ["unlicense-grant", "unlicense-use"]),
+    ("BSL-1.0", ["boost-name"]),
     ("MPL-2.0", ["mpl-2-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-name"]),

@@ -24,6 +24,11 @@ SENTENCE_END = r"(?<=[.!?:])\s+|[\r\n][^\p{L}\p{N}\r\n]*[\r\n]"
 # Every known sentence has one of these words, so a text without them needs no closer look.
 ANY_KNOWN = r"(?i)licen|permission|redistribution|software|warranty"
 
+# A tag line names its licences itself, as identifiers that may be joined by AND, OR and WITH.
+_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
+TAGGED = "tag:"  # starts the identifier of a tag line; the licences follow
+
 
 def normalised(sentence: Column) -> Column:
     """Lower case, with every run of characters other than letters and digits as one space."""
@@ -43,8 +48,12 @@ def sentence_identifiers(text: Column) -> Column:
     up line by line, since a heading or note often ends without a full stop.
     """
     known = _known()
-    look_up = lambda sentence: F.element_at(known, normalised(sentence))
+    tag = lambda line: F.regexp_extract(line, rf"^[^\p{{L}}\p{{N}}\r\n]*{TAG}\s*$", 1)
+    tagged = lambda line: F.when(F.contains(line, F.lit("SPDX-License-Identifier:")) & (tag(line) != ""), F.concat(F.lit(TAGGED), tag(line)))
+    look_up = lambda sentence: F.coalesce(F.element_at(known, normalised(sentence)), tagged(sentence))
     text = F.when(F.rlike(text, F.lit(ANY_KNOWN)), text)
+    # Without white space after its colon and with a blank line after it, a tag is not split and ends its sentence.
+    text = F.when(F.rlike(text, F.lit(TAG)), F.regexp_replace(text, TAG, "SPDX-License-Identifier:$1\n\n")).otherwise(text)
     whole = F.transform(F.split(text, SENTENCE_END), lambda s: F.struct(s.alias("text"), look_up(s).alias("id")))
     lines = lambda s: F.transform(F.split(s["text"], r"[\r\n]+"), look_up)
     parts = F.transform(whole, lambda s: F.when(s["id"].isNotNull() | (F.instr(s["text"], "\n") == 0), F.array(s["id"])).otherwise(lines(s)))
@@ -54,7 +63,9 @@ def sentence_identifiers(text: Column) -> Column:
 
 def _longest_rule(ids: Column, at: Column) -> Column:
     """The longest rule whose identifiers stand in order from index ``at`` on: (licence, sentences)."""
-    found = F.lit(None).cast("struct<licence: string, sentences: int>")
+    own = F.get(ids, at)["id"]
+    named = F.struct(F.substring(own, len(TAGGED) + 1, 1 << 30).alias("licence"), F.lit(1).alias("sentences"))
+    found = F.when(F.startswith(own, F.lit(TAGGED)), named)
     for licence, names in sorted(RULES, key=lambda r: len(r[1])):
         part = F.slice(ids, at + 1, len(names))
         order = F.transform(part, lambda x: x["id"]) == F.array(*map(F.lit, names))
@@ -66,7 +77,7 @@ def _longest_rule(ids: Column, at: Column) -> Column:
 def find_licences(docs: DataFrame) -> DataFrame:
     """The licence statements of ``docs``, one row each.
 
-    Returns doc_id, licence (SPDX identifier), first_sentence and last_sentence
+    Returns doc_id, licence (SPDX identifier, or a tag line's whole expression), first_sentence and last_sentence
     (places from 0 over the text's sentences) and sentences (how many the rule
     names).  A document with several statements has several rows, and one without
     any, an empty or a null text has none.  A statement inside a longer one does not

@@ -160,6 +160,16 @@ def test_licences(spark, odd):
     assert find_licences(odd).count() == find_licences(empty(spark)).count() == 0
 
 
+def test_more_licences_and_tag_lines(spark):
+    names = ["lgpl-grant-2.1", "lgpl-grant-3", "agpl-grant-3", "epl-2-name", "cc0-waiver", "unlicense-grant"]
+    texts = {i: f"Some tool\n\n{SENTENCES[name][0]}\n\nEnd" for i, name in enumerate(names)}
+    texts |= {6: "// SPDX-License-Identifier: MIT\n#include <a>", 7: "/* x\n * SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */\nint a;"}
+    texts |= {8: "The SPDX-License-Identifier: line is missing here", 9: "# SPDX-License-Identifier: Zlib"}
+    got = {r["doc_id"]: r["licence"] for r in find_licences(documents(spark, texts)).collect()}
+    known = ["LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "EPL-2.0", "CC0-1.0", "Unlicense"]
+    assert got == dict(enumerate([*known, "MIT", "(GPL-2.0-only WITH Linux-syscall-note) OR MIT"])) | {9: "Zlib"}
+
+
 def test_boundaries_are_optimal():
     rng = np.random.default_rng(1)
     longest, counts = np.cumsum(rng.integers(1, 9, 9)), rng.integers(1, 9, 9)
