@@ -8,6 +8,9 @@ coordinate keeps the hit of earliest rank.  Two signatures then agree in a
 coordinate with a probability equal to the weighted Jaccard similarity.  The
 number of darts depends on the signature's length, not on the text's.
 
+Documents are compared as plain sets, so every shingle's weight is 1, however
+often it occurs.
+
 Bands of coordinates bring similar documents into common buckets.  Inside a
 bucket, members are compared with one pivot, not with each other.  Only where
 that leaves a bucket in several classes are members of different classes
