@@ -55,12 +55,13 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         first = last
 
 
-def tokens(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens in order, and the row that each belongs to."""
+def spans(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, then the start, end and row of each token in them."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if len(texts) == 0 or offsets[0] == offsets[-1]:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), none, none, none
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     kind = classes[data]
     edge = np.empty(len(data), bool)
@@ -72,11 +73,17 @@ def tokens(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np
     ends = np.append(starts[1:], len(data))
     filled = kind[starts] != SPACE
     starts, ends = starts[filled], ends[filled]
-    rows = np.searchsorted(offsets[1:] - offsets[0], starts, "right")
-    return _hashes(data, starts, ends), rows
+    return data, starts, ends, np.searchsorted(offsets[1:] - offsets[0], starts, "right")
+
+
+def tokens(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens in order, and the row that each belongs to."""
+    data, starts, ends, rows = spans(texts, classes)
+    return hashes(data, starts, ends), rows
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each slice of ``data``, by its bytes alone."""
     up, down = _powers("up", _BASE), _powers("down", pow(_BASE, -1, 1 << 64))
     out = np.empty(len(starts), np.uint64)
     i = 0
