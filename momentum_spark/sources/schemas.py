@@ -106,11 +106,29 @@ REPORTS = T.StructType(
     ]
 )
 
+# The stored reports.  A set of rows counts once all its ``members`` are there; of
+# several sets for one basket and month, that with the highest revision counts.
+REPORT_LOG = T.StructType(
+    [*REPORTS.fields, T.StructField("revision", T.LongType()), T.StructField("members", T.LongType())]
+)
+
 # The message that announces a basket's report.
 MESSAGES = T.StructType(
     [
         T.StructField("basket_id", T.LongType()),
         T.StructField("report_month", T.DateType()),
+        T.StructField("leader_symbol", T.StringType()),
+        T.StructField("leader_return_text", T.StringType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# The message that tells of a failed run.
+FAILURES = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), False),
+        T.StructField("failed_at", T.TimestampType()),
         T.StructField("subject", T.StringType()),
         T.StructField("body", T.StringType()),
     ]
@@ -130,23 +148,31 @@ STAGING = T.StructType(
 # Feed rows a run could not store, tagged with the run.
 QUARANTINE = T.StructType([T.StructField("run_id", T.StringType(), False), *QUOTE_FEED.fields])
 
-# Per run: each basket's frontier before the merge and the stored data
-# frontier the look-back starts from.  Written once per run, so a retried
-# run decides its reports exactly as the first attempt did.
-FRONTIER_LOG = T.StructType(
+# Per run: the attempt whose logs hold, and the stored data frontier that the look-back
+# starts from.  This one row is written after the logs, so a log that was cut off is never read.
+RUN_LOG = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("data_frontier", T.DateType()),
+    ]
+)
+
+# Each basket's frontier before the merge.  A retried run reads it, and so
+# decides its reports exactly as the first attempt did.
+FRONTIER_LOG = T.StructType(
+    [
+        T.StructField("attempt", T.StringType(), False),
         T.StructField("basket_id", T.LongType()),
         T.StructField("old_frontier", T.DateType()),
-        T.StructField("data_frontier", T.DateType()),
     ]
 )
 
-# Per run: each stored ticker's newest date before the merge.  With it, the
+# Each stored ticker's newest date before the merge.  With it, the
 # newest dates after the merge need only the rows inside the look-back.
 TICKER_LOG = T.StructType(
     [
-        T.StructField("run_id", T.StringType(), False),
+        T.StructField("attempt", T.StringType(), False),
         T.StructField("ticker", T.StringType()),
         T.StructField("latest_date", T.DateType()),
     ]
@@ -167,8 +193,10 @@ TABLES = {
 
 # Tables the jobs write, beside the stored ones.
 JOB_TABLES = {
-    "reports": REPORTS,
+    "reports": REPORT_LOG,
     "messages": MESSAGES,
+    "failures": FAILURES,
+    "run_log": RUN_LOG,
     "quarantine": QUARANTINE,
     "frontier_log": FRONTIER_LOG,
     "ticker_log": TICKER_LOG,

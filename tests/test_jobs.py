@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from momentum_spark.jobs import refresh as R
+from momentum_spark.jobs.mailing import mail_run
+from momentum_spark.jobs.report_log import current_reports
 from momentum_spark.jobs.warehouse import RejectedBatch, Warehouse
 from momentum_spark.operators import ingest
+from momentum_spark.plans.jobs import install
 from momentum_spark.session import work_dir
-from momentum_spark.sources.schemas import REPORTS, SNAPSHOTS
+from momentum_spark.sources.schemas import SNAPSHOTS
 from momentum_spark.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
 def _counts(spark, wh):
-    return tuple(wh.read(spark, t, REPORTS if t == "reports" else None).count()
-                 for t in ("daily_bars", "dividend_events", "reports"))
+    return tuple(wh.read(spark, t).count() for t in ("daily_bars", "dividend_events", "reports"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
@@ -30,13 +32,7 @@ def test_rerun_and_retry_add_nothing(spark, scale):
     first = rows_of(R.refresh(spark, wh, feed, "day-1"))
     after_first = _counts(spark, wh)
     assert first, "the feed moves some basket into a new month"
-    leaders = {(r[0], r[1]): r[3] for r in first if r[-1]}
-    messages = {(r["basket_id"], r["report_month"]): r for r in wh.read(spark, "messages").collect()}
-    assert messages.keys() == {(r[0], r[1]) for r in first}
-    for key, ticker in leaders.items():
-        assert messages[key]["subject"].startswith(ticker.split(".")[0]) and "<table>" in messages[key]["body"]
     retry = rows_of(R.refresh(spark, wh, feed, "day-1"))
-    assert wh.read(spark, "messages").count() == len(messages)
     assert _counts(spark, wh) == after_first
     assert_same_rows(retry, first)
     rerun = rows_of(R.refresh(spark, wh, feed, "day-2"))
@@ -52,19 +48,72 @@ def test_retry_after_failed_report_still_reports(spark, scale):
     expected = rows_of(R.refresh(spark, clean, feed, "run"))
 
     broken = Warehouse.over_data_dir(spark, d, "test-broken", R.STORED_TABLES)
-    before, data_frontier = R.logged_frontiers(spark, broken, "run")
-    start = ingest.lookback_start(data_frontier)
-    R.merge(broken, R.stage(spark, broken, feed, "run", start), start)
+    start = ingest.lookback_start(R.logged_frontiers(spark, broken, "run").data_frontier)
+    staged = R.stage(spark, broken, feed, "run", start)
+    R.merge_bars(broken, staged, start), R.merge_paid(broken, staged, start)
     # The run stops here, as if the report step had failed.
-    assert broken.read(spark, "reports", REPORTS).count() == 0
+    assert broken.read(spark, "reports").count() == 0
     assert_same_rows(rows_of(R.refresh(spark, broken, feed, "run")), expected)
 
 
+def test_writes_cut_off_half_way_are_completed(spark):
+    """A run that died while it wrote its frontier log, then one that died while it wrote its reports."""
+    d = data_dir("sf0.001")
+    feed = read_table(spark, d, "quote_feed")
+    clean = Warehouse.over_data_dir(spark, d, "test-whole", R.STORED_TABLES)
+    expected = R.refresh(spark, clean, feed, "run")
+    baskets = clean.read(spark, "frontier_log")
+    assert expected.select("basket_id").distinct().count() > 1
+
+    broken = Warehouse.over_data_dir(spark, d, "test-half", R.STORED_TABLES)
+    broken.append(baskets.limit(1), "frontier_log")
+    broken.append(clean.read(spark, "ticker_log").limit(1), "ticker_log")
+    broken.append(clean.read(spark, "reports").limit(1), "reports")
+    assert current_reports(spark, broken).count() == 0
+    assert_same_rows(rows_of(R.refresh(spark, broken, feed, "run")), rows_of(expected))
+    assert_same_rows(rows_of(current_reports(spark, broken)), rows_of(expected))
+
+
+def test_a_run_mails_each_report_once_and_tells_of_a_failure(spark):
+    d = data_dir("sf0.001")
+    feed = read_table(spark, d, "quote_feed")
+    wh = Warehouse.over_data_dir(spark, d, "test-mailing", (*R.STORED_TABLES, "fund_names"))
+    broken = feed.withColumn("close", F.when(F.col("pull_id") >= 0, F.raise_error(F.lit("made-up <failure>"))).cast("double"))
+    with pytest.raises(Exception, match="made-up <failure>"):
+        mail_run(spark, wh, broken, "day-1")
+    failure = wh.read(spark, "failures").first()
+    assert failure["run_id"] == "day-1" and "made-up &lt;failure&gt;" in failure["body"]
+    assert wh.read(spark, "messages").count() == 0
+
+    # The report is stored, but the run ends before its messages are.
+    reported = rows_of(R.refresh(spark, wh, feed, "day-1"))
+    sent = {(r["basket_id"], r["report_month"]): r for r in mail_run(spark, wh, feed, "day-1").collect()}
+    assert sent.keys() == {(r[0], r[1]) for r in reported}
+    for r in reported:
+        if r[-1]:
+            message = sent[r[0], r[1]]
+            assert r[3].startswith(message["leader_symbol"]) and message["subject"].startswith(message["leader_symbol"])
+            assert message["leader_return_text"] in message["body"] and "<table>" in message["body"]
+    assert mail_run(spark, wh, feed, "day-1").count() == len(sent) == wh.read(spark, "messages").count()
+    assert mail_run(spark, wh, feed, "day-2").count() == 0
+
+
+def test_a_second_install_adds_nothing(spark):
+    d = data_dir("sf0.01")
+    wh = Warehouse.over_data_dir(spark, d, "test-install", ("basket_members",))
+    seeds, feed = read_table(spark, d, "seed_lines"), read_table(spark, d, "quote_feed")
+    first = rows_of(install(spark, wh, seeds, feed))
+    counts = _counts(spark, wh)
+    assert first and len({(r[0], r[3]) for r in first}) == len(first)
+    assert_same_rows(rows_of(install(spark, wh, seeds, feed)), first)
+    assert _counts(spark, wh) == counts
+
+
 def test_staging_holds_only_the_current_run(spark):
     d = data_dir("sf0.001")
     wh = Warehouse.over_data_dir(spark, d, "test-staging", R.STORED_TABLES)
     feed = read_table(spark, d, "quote_feed")
-    start = ingest.lookback_start(R.logged_frontiers(spark, wh, "a")[1])
+    start = ingest.lookback_start(R.logged_frontiers(spark, wh, "a").data_frontier)
     old = R.stage(spark, wh, feed.where(F.col("bar_date") < F.lit(dt.date(2026, 2, 1))), "a", start)
     new = R.stage(spark, wh, feed, "b", start)
     expected = ingest.staged_bars(feed, start)

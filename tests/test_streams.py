@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from momentum_spark.jobs import refresh as R
+from momentum_spark.jobs.report_log import current_reports
 from momentum_spark.jobs.warehouse import Warehouse
 from momentum_spark.plans.snapshots import snapshot_change_points
 from momentum_spark.plans.streams import stream_ingest
 from momentum_spark.sources.tables import table_path
 from momentum_spark.streaming.alerts import current_changes, start_change_alert
-from momentum_spark.streaming.ingest import current_reports, start_ingest
+from momentum_spark.streaming.ingest import start_ingest
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
