@@ -15,11 +15,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Members of one fund that one task joins to its returns.
+MEMBERS_PER_TASK = 100_000
+
+
 def usable(c: Column) -> Column:
     """True for a non-NULL, non-NaN value."""
     return c.isNotNull() & ~F.isnan(c)
 
 
+def join_returns(member_rows: DataFrame, returns: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows per ticker, such as monthly returns, to the members that hold it.
+
+    A fund that very many baskets hold would send all its members to one task.  Its
+    members are dealt over several, and its few return rows repeated for each.  The list
+    of such funds has at most one row per ``MEMBERS_PER_TASK`` members, so it is broadcast.
+    """
+    parts = F.ceil(F.count("*") / MEMBERS_PER_TASK).cast("int")
+    hot = F.broadcast(member_rows.groupBy("ticker").agg(parts.alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = member_rows.join(hot, "ticker", "left").withColumn("part", F.pmod(F.xxhash64("basket_id"), parts).cast("int")).drop("parts")
+    repeated = returns.join(hot, "ticker", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return dealt.join(repeated, ["ticker", "part"], how).drop("part")
+
+
 def rank_members(rows: DataFrame, value: str, group: tuple[str, ...] = ("basket_id",)) -> DataFrame:
     """Add ``rank`` and ``is_leader`` ranking ``value`` within ``group``."""
     ok = usable(F.col(value))
@@ -65,3 +84,17 @@ def group_leaders(rows: DataFrame, value: str, group: tuple[str, ...]) -> DataFr
     return ok.groupBy(*group).agg(
         F.max_by(F.struct(F.col("ticker").alias("leader"), F.col(value).alias(value)), key).alias("w")
     ).select(*group, "w.leader", f"w.{value}")
+
+
+def group_pairs(rows: DataFrame, group: tuple[str, ...], a: str, b: str) -> DataFrame:
+    """Per group: its best member by each of two usable values, and how far these differ at most.
+
+    Adds ``by_<a>`` and ``by_<b>``, structs with the member's ticker and both values; ties go to the lower ord.
+    """
+    def best(value: str):
+        order = F.struct(F.col(value), -F.col("ord"), F.col("ticker"))
+        return F.max_by(F.struct("ticker", a, b), order).alias(f"by_{value}")
+
+    return rows.groupBy(*group).agg(
+        F.count("*").alias("members"), best(a), best(b), F.max(F.abs(F.col(a) - F.col(b))).alias("max_gap")
+    )

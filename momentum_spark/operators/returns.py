@@ -44,6 +44,11 @@ def _ratio_return(end: Column, start: Column) -> Column:
     return (F.try_divide(end, start) - F.lit(1.0)) * F.lit(100.0)
 
 
+def total_return(end: Column, start: Column, dividends: Column) -> Column:
+    """Percentage return between two closes; dividends reduce the start price."""
+    return _ratio_return(end, start - dividends)
+
+
 def anchored_bars(
     months: DataFrame,
     lo: dt.date | str | Column | None = None,
@@ -146,7 +151,7 @@ def trailing_returns_from_months(
         "end_close",
         dividends.alias("dividends"),
     ).withColumn(
-        "total_return", _ratio_return(F.col("end_close"), F.col("start_close") - F.col("dividends"))
+        "total_return", total_return(F.col("end_close"), F.col("start_close"), F.col("dividends"))
     )
 
 

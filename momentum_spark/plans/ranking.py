@@ -123,7 +123,7 @@ def leader_history(
     """
     months = months if months is not None else month_bars_with_dividends(bars, dividends)
     panel = trailing_returns_from_months(months, first_anchor, last_anchor, horizon).where(ranking.usable(F.col("total_return")))
-    rows = fr.members(basket_members).join(panel.select("ticker", "anchor", "total_return"), "ticker")
+    rows = ranking.join_returns(fr.members(basket_members), panel.select("ticker", "anchor", "total_return"))
     return ranking.group_leaders(rows, "total_return", ("basket_id", "anchor")).withColumnRenamed("anchor", "month")
 
 
@@ -147,6 +147,7 @@ def leader_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_returns(
     bars: DataFrame, dividends: DataFrame, basket_members: DataFrame,
     first_anchor: dt.date = PANEL_FIRST_ANCHOR, last_anchor: dt.date = PANEL_LAST_ANCHOR, horizon: int = 12,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """What following each basket's monthly pick returns, month by month.
 
@@ -154,13 +155,13 @@ def holding_returns(
     its last bar before M + 1.  Its return over that month uses the same
     convention as the trailing return (dividends in the window reduce the
     start price).  ``growth`` compounds the monthly returns of a basket up to
-    and including M; a month without a holding return leaves it unchanged.
+    and including M; a month without a holding return leaves it unchanged, and a total loss ends at 0.
     Both the one-month and the twelve-month panels come from one monthly
     summary of the history, checkpointed once, and the compounding is a per-basket window over
     at most one row per month.
     """
     checkpoint_root(bars.sparkSession)
-    months = month_bars_with_dividends(bars, dividends).checkpoint(eager=True)
+    months = months if months is not None else month_bars_with_dividends(bars, dividends).checkpoint(eager=True)
     picks = leader_history(bars, dividends, basket_members, first_anchor, last_anchor, horizon, months)
     month_after = F.add_months(F.lit(last_anchor), 1)
     one_month = trailing_returns_from_months(months, first_anchor, month_after, horizon=1).select(
@@ -172,19 +173,21 @@ def holding_returns(
         F.when(F.col("end_date") > F.col("start_date"), F.col("total_return")).alias("holding_return"),
     )
     by_month = Window.partitionBy("basket_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    log_growth = F.log1p(F.col("holding_return") / F.lit(100.0))
+    factors = F.collect_list(1 + F.col("holding_return") / F.lit(100.0)).over(by_month)
     return (
         picks.select("basket_id", "month", "leader", F.col("total_return").alias("trailing_return"))
         .join(one_month, ["leader", "month"], "left")
-        .withColumn("growth", F.exp(F.coalesce(F.sum(log_growth).over(by_month), F.lit(0.0))))
+        .withColumn("growth", F.aggregate(factors, F.lit(1.0), lambda a, x: a * x))
         .select("basket_id", "month", "leader", "trailing_return", "held_from", "held_to", "holding_return", "growth")
     )
 
 
 def leader_holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per basket and month start: the pick, its return over the month held, and compounded growth."""
+    """Per basket and month start since the data begins: the pick, its return over the month held, and compounded growth."""
     bars, divs, members = (read_table(spark, data_dir, t) for t in ("daily_bars", "dividend_events", "basket_members"))
-    newest = bars.agg(F.max("snap_date")).first()[0]
+    checkpoint_root(spark)
+    months = month_bars_with_dividends(bars, divs).checkpoint(eager=True)
+    first, last = month_bounds(months, "month")
     # The newest pick is that at the end of the stored history.
-    last = max(PANEL_FIRST_ANCHOR, (newest.replace(day=1) + dt.timedelta(days=32)).replace(day=1)) if newest else PANEL_LAST_ANCHOR
-    return holding_returns(bars, divs, members, last_anchor=last)
+    after = (last + dt.timedelta(days=31)).replace(day=1)
+    return holding_returns(bars, divs, members, first, after, months=months)

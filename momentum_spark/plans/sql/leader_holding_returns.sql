@@ -2,7 +2,7 @@
 -- bar before the month start to its last bar before the next month start, and the compounded growth.
 WITH bars AS (SELECT DISTINCT ticker, snap_date, close FROM daily_bars),
      divs AS (SELECT DISTINCT ticker, snap_date, amount FROM dividend_events WHERE amount IS NOT NULL),
-     anchors AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', (SELECT greatest(DATE '2020-01-01', CAST(date_trunc('month', max(snap_date)) + INTERVAL 1 MONTH AS DATE)) FROM daily_bars), INTERVAL 1 MONTH)) AS DATE) AS anchor),
+     anchors AS (SELECT CAST(unnest(generate_series((SELECT date_trunc('month', min(snap_date)) FROM daily_bars), (SELECT date_trunc('month', max(snap_date)) + INTERVAL 1 MONTH FROM daily_bars), INTERVAL 1 MONTH)) AS DATE) AS anchor),
      w AS (
        SELECT t.ticker, a.anchor,
          (SELECT max(b.snap_date) FROM bars b
@@ -42,6 +42,6 @@ WITH bars AS (SELECT DISTINCT ticker, snap_date, close FROM daily_bars),
        LEFT JOIN bars e ON e.ticker = h.leader AND e.snap_date = h.held_to),
      hr AS (SELECT *, CASE WHEN held_to > held_from THEN (ec / NULLIF(sc - dv, 0) - 1) * 100 END AS holding_return FROM hv)
 SELECT basket_id, month, leader, trailing_return, held_from, held_to, holding_return,
-       exp(coalesce(sum(ln(1 + holding_return / 100)) OVER (PARTITION BY basket_id ORDER BY month
-                                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)) AS growth
+       coalesce(product(1 + holding_return / 100) OVER (PARTITION BY basket_id ORDER BY month
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1) AS growth
 FROM hr
