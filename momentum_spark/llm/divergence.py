@@ -27,7 +27,8 @@ TERMS = np.array([WORD if b >= 128 or chr(b).isalpha() else SPACE for b in range
 LEAST_DOCUMENTS = 30  # of its language, for a term to be kept
 TOP_TERMS = 50
 BROADCAST_TERMS = 1 << 20
-CELLS = 1 << 23  # counters that a task holds at once
+SLOT_PARTS = 16  # parts of the vocabulary, whose counts are added up apart
+TASKS = 64  # tasks whose counts are added up at once
 PART_TERMS = 1 << 10  # terms whose shares all sources are compared on at once
 SCALE, PRIOR = 1_000_000_000, 5  # of a share, and the count that every term has in advance
 
@@ -41,7 +42,7 @@ TERM_COUNTS = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
-SLOT_COUNTS = T.StructType([*TERM_COUNTS.fields[:2], T.StructField("slots", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType()))])
+SLOT_COUNTS = T.StructType([*TERM_COUNTS.fields[:2], T.StructField("part", T.IntegerType()), T.StructField("slots", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType()))])
 GAPS = T.StructType([T.StructField("lang", T.StringType()), *[T.StructField(n, T.StringType()) for n in ("source", "item")], T.StructField("value", T.LongType())])
 
 
@@ -78,20 +79,35 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([lang, source, terms, pa.array(fresh), pa.array(count)], TERM_COUNTS.names)
 
 
+def _slot_counts(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], SLOT_COUNTS.names)
+
+
+def _total(rows: pa.Table) -> pa.Table:
+    """The sum of counts that several tasks made for one part of a source's slots."""
+    slots = rows.column("slots").combine_chunks().flatten().to_numpy()
+    first = int(slots.min())
+    counts = np.zeros(int(slots.max()) - first + 1, np.int64)
+    np.add.at(counts, slots - first, rows.column("counts").combine_chunks().flatten().to_numpy())
+    used = np.flatnonzero(counts)
+    lang, source, part = (rows.column(c)[0].as_py() for c in ("lang", "source", "part"))
+    return pa.Table.from_batches([_slot_counts([(lang, source, part, used + first, counts[used])])])
+
+
 def _recount(vocabulary) -> callable:
-    """A function from batches of texts to rows of ``SLOT_COUNTS``."""
+    """A function from batches of texts, ordered by source, to rows of ``SLOT_COUNTS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = vocabulary.value
-        size = max(1, len(terms.keys))
-        held: dict[tuple, int] = {}
-        cells = np.zeros((max(1, CELLS // size), size), np.int64)
+        counts, current = np.zeros(len(terms.keys), np.int64), None
+        width = -(-len(counts) // SLOT_PARTS)
 
         def counted() -> pa.RecordBatch:
-            rows = [np.flatnonzero(cells[n]) for n in held.values()]
-            counts = [cells[n][slots] for n, slots in zip(held.values(), rows)]
-            lang, source = zip(*held)
-            return pa.record_batch([pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(rows, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))], SLOT_COUNTS.names)
+            slots = np.flatnonzero(counts)
+            cuts = np.searchsorted(slots, np.arange(1, SLOT_PARTS) * width)
+            return _slot_counts([(*current, n, some, counts[some]) for n, some in enumerate(np.split(slots, cuts)) if len(some)])
 
         for batch in batches:
             groups, names = _coded(batch, GROUP)
@@ -101,14 +117,13 @@ def _recount(vocabulary) -> callable:
                 known = slots >= 0
                 group, slots = groups[first + rows[known]], slots[known]
                 for g in np.unique(group).tolist():
-                    if names[g] not in held:
-                        if len(held) == len(cells):
+                    if names[g] != current:
+                        if current:
                             yield counted()
-                            held.clear()
-                            cells[:] = 0
-                        held[names[g]] = len(held)
-                    np.add.at(cells[held[names[g]]], slots[group == g], 1)
-        if held:
+                        current = names[g]
+                        counts[:] = 0
+                    np.add.at(counts, slots[group == g], 1)
+        if current:
             yield counted()
 
     return run
@@ -131,9 +146,13 @@ def term_counts(texts: DataFrame, kept: DataFrame, most: int = BROADCAST_TERMS)
         rest, keys, size = keys.join(top, "key", "left_anti").select(F.col("key").alias("term")), top, most
     vocabulary = build_vocabulary(keys, size)
     names = spark.createDataFrame(pa.table({"slot": pa.array(range(len(vocabulary.keys)), pa.int32()), "term": vocabulary.keys.cast(pa.string())}))
-    cells = texts.mapInArrow(_recount(spark.sparkContext.broadcast(vocabulary)), SLOT_COUNTS)
+    # In order of source, a task needs one row of slots at a time.
+    cells = texts.sortWithinPartitions(*GROUP).mapInArrow(_recount(spark.sparkContext.broadcast(vocabulary)), SLOT_COUNTS)
+    near = F.floor(F.spark_partition_id() / TASKS)  # so that no group grows with the number of tasks
+    cells = cells.withColumn("near", near).groupBy(*GROUP, "part", "near").applyInArrow(_total, SLOT_COUNTS)
+    cells = cells.groupBy(*GROUP, "part").applyInArrow(_total, SLOT_COUNTS)
     cells = cells.select(*GROUP, F.explode(F.arrays_zip("slots", "counts")).alias("cell")).select(*GROUP, F.col("cell.slots").alias("slot"), F.col("cell.counts").alias("n"))
-    counts = cells.groupBy(*GROUP, "slot").agg(F.sum("n").alias("count")).join(names, "slot").select(*GROUP, "term", "count")
+    counts = cells.join(names, "slot").select(*GROUP, "term", F.col("n").alias("count"))
     if rest is not None:
         others = texts.mapInArrow(_terms, TERM_COUNTS).join(rest, "term", "left_semi")
         counts = counts.union(others.groupBy(*GROUP, "term").agg(F.sum("count").alias("count")))
