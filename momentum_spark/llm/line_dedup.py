@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -155,33 +156,25 @@ def _runs(texts: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return mix(half[at] * base + half[at + BLOCK_WORDS - HALF]), key[at], at - starts[rows[at]], rows[at]
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _keys(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    """Keys of a text's runs, each once for neighbouring runs that share it."""
-    keys, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for first, part in chunks(texts):
-        _, key, _, row = _runs(part, passages.slice(first, len(part)))
-        new = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))[: len(key)]
-        keys.append(key[new])
-        rows.append(row[new] + first)
-    return lists(np.concatenate(keys).view(np.int64), np.concatenate(rows), len(texts))
-
-
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("first", T.IntegerType())])))
-def _runs_with_keys(texts: pa.Array, passages: pa.Array, keys: pa.Array) -> pa.Array:
-    """Hash and first word of the runs that have one of their text's given keys."""
-    hashes, places, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for first, part in chunks(texts):
-        run, key, place, row = _runs(part, passages.slice(first, len(part)))
-        # A key given for one text is given for all that have it.
-        pick = np.isin(key, keys.slice(first, len(part)).flatten().to_numpy().view(np.uint64))
-        hashes.append(run[pick])
-        places.append(place[pick])
-        rows.append(row[pick] + first)
-    rows = np.concatenate(rows)
-    hashes = lists(np.concatenate(hashes).view(np.int64), rows, len(texts))
-    found = pa.StructArray.from_arrays([hashes.values, pa.array(np.concatenate(places).astype(np.int32))], ["hash", "first"])
-    return pa.ListArray.from_arrays(hashes.offsets, found)
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of each text's runs, each once for neighbouring runs that share it."""
+    for batch in batches:
+        for first, part in chunks(batch.column("text")):
+            _, key, _, row = _runs(part, batch.column("passages").slice(first, len(part)))
+            new = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))[: len(key)]
+            ids = batch.column("doc_id").slice(first, len(part))
+            yield pa.record_batch([ids, lists(key[new].view(np.int64), row[new], len(part))], ["doc_id", "keys"])
+
+
+def _runs_with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of the runs that have one of their text's given keys, a few texts at a time."""
+    for batch in batches:
+        for first, part in chunks(batch.column("text")):
+            run, key, place, row = _runs(part, batch.column("passages").slice(first, len(part)))
+            # A key given for one text is given for all that have it.
+            pick = np.isin(key, batch.column("keys").slice(first, len(part)).flatten().to_numpy().view(np.uint64))
+            ids = batch.column("doc_id").slice(first, len(part)).take(pa.array(row[pick]))
+            yield pa.record_batch([ids, pa.array(run[pick].view(np.int64)), pa.array(place[pick].astype(np.int32))], ["doc_id", "hash", "first"])
 
 
 def _first_holders(each: DataFrame, name: str) -> DataFrame:
@@ -201,11 +194,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     known = aligned.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("passages"))
     texts = docs.join(broadcast_if_small(saved(known, "aligned-documents")), "doc_id", "left")
 
-    keys = saved(texts.select("doc_id", _keys("text", "passages").alias("keys")).filter(F.size("keys") > 0), "run-keys")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    keys = texts.select("doc_id", "text", "passages").mapInArrow(_keys, f"doc_id {doc_id}, keys array<long>")
+    keys = saved(keys.filter(F.size("keys") > 0), "run-keys")
     each = keys.select("doc_id", F.explode("keys").alias("hash"))
     shared = each.join(_first_holders(each, "shared-keys"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("keys"))
     runs = texts.join(saved(shared, "documents-with-shared-keys"), "doc_id")
-    runs = saved(runs.select("doc_id", F.inline(_runs_with_keys("text", "passages", "keys"))), "runs")
+    runs = runs.select("doc_id", "text", "passages", "keys").mapInArrow(_runs_with_keys, f"doc_id {doc_id}, hash long, first int")
+    runs = saved(runs, "runs")
     held = runs.join(_first_holders(runs, "shared-runs"), "hash").filter("earlier < doc_id")
     held = held.select("doc_id", "first", (F.col("first") + BLOCK_WORDS).alias("end"))
     found = aligned.union(held).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("passages"))

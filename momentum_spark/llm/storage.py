@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from momentum_spark.session import checkpoint_root
 
+# Texts reach Python in batches of about this size, so long ones don't fill the memory of its workers.
+BATCH_BYTES = 4 << 20
 # A broadcast side may hold at most this many narrow rows (a few numbers each).
 BROADCAST_ROWS = 1_000_000
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Set the size of Arrow batches for this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """An unused path for one table of this run, under the shared folder."""
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
@@ -23,6 +30,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a re-read, not the work so far.
     """
+    bound_batches(df.sparkSession)
     path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -37,4 +45,5 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
