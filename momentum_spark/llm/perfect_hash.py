@@ -37,7 +37,7 @@ def _slot(found: np.ndarray, pilot: np.ndarray, size: np.ndarray | int) -> np.nd
 
 
 def _bucket(found: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
-    return ((found >> np.uint64(32)) % np.asarray(buckets).astype(np.uint64)).astype(np.int64)
+    return ((mix(found) >> np.uint64(32)) % np.asarray(buckets).astype(np.uint64)).astype(np.int64)
 
 
 def place(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
