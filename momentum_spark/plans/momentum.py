@@ -13,6 +13,7 @@ from momentum_spark.operators import momentum
 from momentum_spark.operators.history import month_bars_with_dividends
 from momentum_spark.operators.ranking import group_pairs, join_returns, usable
 from momentum_spark.operators.returns import trailing_returns_from_months
+from momentum_spark.operators.substitutes import closest_funds
 from momentum_spark.plans.ranking import month_bounds
 from momentum_spark.session import checkpoint_root
 from momentum_spark.sources.tables import read_tables
@@ -116,3 +117,10 @@ def compare_with_published(
 def published_pick_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and month: do picks by computed and by published returns agree?"""
     return compare_with_published(*read_tables(spark, data_dir, "daily_bars", "dividend_events", "basket_members", "return_snapshots"))
+
+
+def substitute_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked fund: the three funds still trading whose monthly returns were most like its own."""
+    bars, dividends, basket_members = read_tables(spark, data_dir, "daily_bars", "dividend_events", "basket_members")
+    checkpoint_root(spark)
+    return closest_funds(month_bars_with_dividends(bars, dividends).checkpoint(eager=True), basket_members)

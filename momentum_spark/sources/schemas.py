@@ -43,6 +43,17 @@ QUOTE_FEED = T.StructType(
     ]
 )
 
+# Closes as stored, adjusted for later splits, and for later splits and dividends.
+RESCALED = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("snap_date", T.DateType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("split_close", T.DoubleType()),
+        T.StructField("total_close", T.DoubleType()),
+    ]
+)
+
 BASKET_MEMBERS = T.StructType(
     [
         T.StructField("basket_id", T.LongType()),

@@ -9,7 +9,9 @@ import pytest
 from momentum_spark.operators.audit import dividend_differences, missing_days
 from momentum_spark.operators.history import month_bars_with_dividends
 from momentum_spark.operators.momentum import rule_and_holding
+from momentum_spark.operators.rescale import rescaled
 from momentum_spark.operators.returns import study_returns, trailing_returns_from_months
+from momentum_spark.operators.substitutes import closest_funds
 from momentum_spark.plans.momentum import luck
 from momentum_spark.sources.schemas import TABLES
 
@@ -66,3 +68,32 @@ def test_luck_and_drawdown(spark):
     got = {r["basket_id"]: tuple(r)[1:] for r in rule_and_holding(rows).collect()}
     assert got[1] == pytest.approx((2, 0, -1.0, 0.0, 10.0, 0.0), abs=1e-9)
     assert got[2] == (1, 0, -100.0, -100.0, 100.0, 100.0) and got[3] == (0, 1, None, None, None, None)
+
+
+def test_history_on_one_scale(spark):
+    # Made up: a two-for-one split on the third day, told by download 7; 1.0 paid on the second day, 0.5 on the fourth.
+    history = bars(spark, "A 2025-01-02 20 1, A 2025-01-03 20 1, A 2025-01-06 10 1, A 2025-01-07 10 1, A 2025-01-08 0 1, B 2025-01-02 5 1")
+    feed = spark.createDataFrame([(7, "A", dt.date(2025, 1, 3), 10.0), (8, "A", dt.date(2025, 1, 6), 10.1)], "pull_id long, ticker string, bar_date date, close double")
+    origins = spark.createDataFrame([("A", dt.date(2025, 1, 6), 7), ("A", dt.date(2025, 1, 7), 8)], "ticker string, snap_date date, pull_id long")
+    paid = dividends(spark, "A 2025-01-03 1, A 2025-01-07 0.5, A 2025-01-04 nan")
+    got = {(r["ticker"], r["snap_date"].day): (r["split_close"], r["total_close"]) for r in rescaled(history, paid, feed, origins).collect()}
+    assert got == {
+        ("A", 2): pytest.approx((10, 10 * 0.95 * 0.95)), ("A", 3): pytest.approx((10, 9.5)),
+        ("A", 6): pytest.approx((10, 9.5)), ("A", 7): (10, 10), ("B", 2): (5, 5),
+    }
+
+
+@pytest.mark.parametrize("block", [1, 2048])
+def test_substitutes(spark, block):
+    # Made up: B and C double A's moves, D moves against it, E never moves, F stopped trading a month early.
+    moves = {"A": [1, 2, 1, 2, 1], "B": [1, 3, 1, 3, 1], "C": [1, 3, 1, 3, 1], "D": [2, 1, 2, 1, 2], "E": [1, 1, 1, 1, 1], "F": [1, 2, 1, 2]}
+    text = ", ".join(f"{t} 2025-0{m}-15 {c} {c}" for t, closes in moves.items() for m, c in enumerate(closes, 1))
+    months = month_bars_with_dividends(bars(spark, text), dividends(spark, "")).checkpoint()
+    tickers = spark.createDataFrame([("A",), ("A",), ("E",), ("F",), ("unknown",)], "ticker string")
+    got = sorted((r["ticker"], r["rank"], r["substitute"], round(r["correlation"], 6), r["mean_gap"], r["months"]) for r in closest_funds(months, tickers, 3, block=block).collect())
+    # A returns 100, -50, 100, -50; B and C 200, -66.7, 200, -66.7; D -50, 100, -50, 100.
+    near = pytest.approx((100 + 100 / 6) / 2)
+    assert got[:3] == [("A", 1, "B", 1.0, near, 4), ("A", 2, "C", 1.0, near, 4), ("A", 3, "D", -1.0, 150.0, 4)]
+    assert [r[:3] for r in got[3:]] == [("F", 1, "A"), ("F", 2, "B"), ("F", 3, "C")]
+    assert closest_funds(months, tickers, 5).count() == 0
+    assert closest_funds(months.limit(0), tickers).count() == 0
