@@ -21,12 +21,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from momentum_spark.llm.hashing import SPACE, WORD, chunks, lists, mix, tokens
-from momentum_spark.llm.storage import broadcast_if_small, read_table, saved
+from momentum_spark.llm.storage import broadcast_if_small, keeps_columns, read_table, saved
 
 BLOCK_WORDS = 50  # a common block with fewer words stays
 RARE_WORDS = 8  # words of lines that no document before the earlier one has, for a pair to be aligned
@@ -221,9 +221,6 @@ def without_passages(text: str, passages: list[tuple[int, int]]) -> tuple[str, i
     breaks = np.cumsum(codes == ord("\n"))
     out, done, lines = [], 0, set()
     for first, end in passages:
-        end = min(end, len(starts))
-        if first >= end:  # of another text with the same doc_id
-            continue
         lines.update(np.unique(breaks[starts[first:end]]).tolist())
         before = data[ends[first - 1] : starts[first]] if first else b""
         after = data[ends[end - 1] : starts[end]] if end < len(starts) else b""
@@ -240,6 +237,16 @@ def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.string()), pa.array([n for _, n in found], pa.int32())], ["text", "lines"])
 
 
+def document_key(docs: DataFrame) -> Column:
+    """What tells documents apart and puts them in order: doc_id, or doc_id and a hash where different texts share one."""
+    digest = F.xxhash64("text")
+    texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    if texts.filter("low < high").isEmpty():
+        return F.col("doc_id")
+    return F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
+
+
+@keeps_columns
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without passages of 50 words or more that an earlier document has.
 
@@ -247,10 +254,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     that lost some or all of their words; a column of that name is replaced.  The earliest
     document keeps a passage.  A copy of a whole text is left with an empty text.  All rows
     stay, those without repeated passages unchanged, and null texts and rows with a null
-    doc_id too.  Rows that repeat a doc_id are taken for one document.
+    doc_id too.  Rows that repeat both doc_id and text are taken for one document; different texts
+    under one doc_id are different documents, ordered by a hash.
     """
-    found = saved(repeated_passages(docs), "repeated-passages").select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
-    joined = docs.join(broadcast_if_small(found), F.col("doc_id") == F.col("_id"), "left")
+    key = document_key(docs)
+    found = saved(repeated_passages(docs.select(key.alias("doc_id"), "text")), "repeated-passages")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
+    joined = docs.join(broadcast_if_small(found), key == F.col("_id"), "left")
     changed = F.col("_passages").isNotNull()
     joined = joined.withColumn("_left", _without(F.when(changed, F.col("text")), "_passages"))
     text = F.when(changed, F.col("_left.text")).otherwise(F.col("text"))

@@ -9,10 +9,12 @@ which its documents are taken.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from momentum_spark.llm.storage import broadcast_if_small, read_table, saved
+from momentum_spark.llm.storage import broadcast_if_small, keeps_columns, read_table, saved
 
 SHARE = 0.5  # of all tokens, to be taken
 SMOOTHING = 0.5  # target shares are natural shares to this power
@@ -61,7 +63,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float = SHARE)
     ``cells`` has the marginals' columns, without nulls, and ``tokens``; ``targets``
     maps each of those columns to a table (column, target) whose targets sum to 1.
     Values without a target get weight 0.  Fitting ends when a round
-    moves less than ``TOLERANCE`` of the weight, or after ``ROUNDS`` rounds.  Where a value
+    moves less than ``TOLERANCE`` of the weight, or after ``ROUNDS`` rounds with a warning.  Where a value
     holds fewer tokens than its target asks for, all of them are taken.
     """
     columns = [*cells.columns, "weight"]
@@ -82,23 +84,56 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float = SHARE)
         moved, held = new.agg(F.sum(F.abs(F.col("weight") - F.col("_old"))), F.sum("weight")).first()
         if (moved or 0) <= TOLERANCE * (held or 0):
             break
+    else:
+        warnings.warn(f"Target shares are not met: the last of {ROUNDS} rounds still moved {moved / held:.1%} of the weight", stacklevel=2)
     return cells.select(columns)
 
 
-def sampling_weights(docs: DataFrame, tokens: Column, topic: Column, share: float = SHARE, seed: int = 0) -> DataFrame:
+def _key(value: Column) -> Column:
+    """A marginal's value as a string that is never null."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
+def given_targets(spark: SparkSession, column: str, shares: dict[str | None, float]) -> DataFrame:
+    """Target shares of one marginal from a caller's numbers, scaled to 1."""
+    total = sum(shares.values())
+    rows = spark.createDataFrame([(value, share / total) for value, share in shares.items()], "value string, target double")
+    return rows.select(_key(F.col("value")).alias(column), "target")
+
+
+def sampling_weights(
+    docs: DataFrame,
+    tokens: Column,
+    topic: Column,
+    share: float = SHARE,
+    seed: int = 0,
+    targets: dict[str, dict[str | None, float]] | None = None,
+) -> DataFrame:
     """``docs`` with ``tokens``, ``topic``, ``probability`` and ``sampled``; such columns are replaced.
 
     A document is sampled if a hash of its doc_id and ``seed`` falls below its
     cell's probability, so a rerun takes the same ones and repeated rows share
     their fate.  A null source, language or topic is a value of its own.  Documents
     without tokens weigh nothing and are taken with probability ``share``.
+
+    ``targets`` maps ``source``, ``lang`` or ``topic`` to the wanted share of each value, such as
+    ``{"lang": {"en": 0.7, "fr": 0.3}}``; values left out are not sampled.  A marginal without targets gets
+    its natural shares, smoothed.
     """
-    docs = docs.withColumns({"_tokens": F.coalesce(tokens, F.lit(0)).cast("long"), "_topic": topic})
-    docs = docs.drop("tokens", "topic", "probability", "sampled").withColumnsRenamed({"_tokens": "tokens", "_topic": "topic"})
-    keys = {f"_{c}_key": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in MARGINALS}
+    unknown = set(targets or {}) - set(MARGINALS)
+    if unknown:
+        raise ValueError(f"no such marginals: {sorted(unknown)}; there are {MARGINALS}")
+    docs = docs.withColumns({"tokens": F.coalesce(tokens, F.lit(0)).cast("long"), "topic": topic})
+    return _sampled(docs.drop("probability", "sampled"), share, seed, targets or {})
+
+
+@keeps_columns
+def _sampled(docs: DataFrame, share: float, seed: int, targets: dict[str, dict[str | None, float]]) -> DataFrame:
+    keys = {f"_{c}_key": _key(F.col(c)) for c in MARGINALS}
     cells = saved(docs.groupBy(*(v.alias(k) for k, v in keys.items())).agg(F.sum("tokens").alias("tokens")), "token-counts")
     filled = cells.filter("tokens > 0")
-    weights = rake(filled, {k: smoothed_targets(filled, k) for k in keys}, share)
+    wanted = {f"_{c}_key": given_targets(docs.sparkSession, f"_{c}_key", shares) for c, shares in targets.items()}
+    weights = rake(filled, {k: wanted.get(k) or smoothed_targets(filled, k) for k in keys}, share)
     chances = weights.select(*keys, (F.col("weight") / F.col("tokens")).alias("probability"))
     joined = docs.withColumns(keys).join(broadcast_if_small(chances, FEW_CELLS), list(keys), "left").drop(*keys)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))

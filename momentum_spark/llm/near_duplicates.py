@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from momentum_spark.llm.components import components
 from momentum_spark.llm.hashing import chunks, lists, mix, shingles, tokens
-from momentum_spark.llm.storage import broadcast_if_small, read_table, saved
+from momentum_spark.llm.storage import broadcast_if_small, keeps_columns, read_table, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -233,6 +233,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(both.filter(alike).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), "links")
 
 
+@keeps_columns
 def keep_first_of_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: that of smallest doc_id.
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from momentum_spark.llm.storage import read_table, saved
+from momentum_spark.llm.storage import keeps_columns, read_table, saved
 
 BUCKETS = 16
 BATCH_TOKENS = 262_144  # of padded text in a batch
@@ -70,9 +70,13 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens:
 
     ``length`` is evaluated twice; save an expensive one as a column first.
     """
-    docs = docs.drop("length", "padded_length", "batch_id", "batch_row")
     docs = docs.withColumn("length", F.coalesce(length, F.lit(0)).cast("long"))
-    chance = F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith("map")])
+    return _in_batches(docs.drop("padded_length", "batch_id", "batch_row"), buckets, batch_tokens)
+
+
+@keeps_columns
+def _in_batches(docs: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    chance = F.xxhash64(*[f"`{c}`" for c, kind in docs.dtypes if not kind.startswith("map")])
     bins = docs.groupBy(_bin(F.col("length")).alias("bin")).agg(F.max("length").alias("longest"), F.count("*").alias("n"))
     found = bins.orderBy("bin").collect()  # a few thousand rows at most
     if not found:
@@ -106,7 +110,7 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens:
     number = F.col("_before") + F.col("_number")
     numbered = numbered.withColumn("batch_id", (F.col("_first") + F.floor(number / rows)).cast("long"))
     numbered = numbered.withColumn("batch_row", (number % rows).cast("long"))
-    return numbered.select(*[c for c in docs.columns if not c.startswith("_")], "batch_id", "batch_row")
+    return numbered.select(*[f"`{c}`" for c in docs.columns if not c.startswith("_")], "batch_id", "batch_row")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     for the temperature only.  Labels that are null are ignored.  Without any
     labelled document every score is 0.5; with one label only, scores lean to it.
     """
-    vectors = word_vectors(docs)
+    vectors, docs = word_vectors(docs), docs.select("doc_id", "text")
     chosen = labels.filter("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("_id"), "quality")
     chosen = chosen.orderBy(F.xxhash64("_id"), "quality").limit(rows)
     pool = F.arrow_udf(lambda t: pa.array(list(pooled(t, vectors)), pa.list_(pa.float64())), T.ArrayType(T.DoubleType()))

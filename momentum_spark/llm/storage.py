@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,20 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``operator`` give its own columns names that start with an underscore.
+
+    Such columns of the table it gets have other names meanwhile, so they neither clash nor get lost.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        own = {c: f"caller:{c}" for c in docs.columns if c.startswith("_")}
+        return operator(docs.withColumnsRenamed(own), *args, **kwargs).withColumnsRenamed({v: k for k, v in own.items()})
+
+    return run
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

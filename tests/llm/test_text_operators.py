@@ -154,9 +154,9 @@ def test_licences(spark, odd):
     texts = {1: f"Hello\nMIT License\n\nCopyright 2020 Nobody\n\n{full}", 2: "so\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.", 3: "No license."}
     got = sorted((r["doc_id"], r["licence"], r["sentences"]) for r in find_licences(documents(spark, texts)).collect())
     assert got == [(1, "MIT", 5), (2, "CC-BY-NC-4.0", 1), (2, "MIT", 1)]
-    for licence, names in RULES:
-        text = " ".join(SENTENCES[i][0] + " ." for i in names)
-        assert [r["licence"] for r in find_licences(documents(spark, {1: text})).collect()] == [licence] if len(names) > 4 else True
+    texts = {n: "\n\n".join(SENTENCES[i][0] for i in names) for n, (_, names) in enumerate(RULES)}
+    found = {(r["doc_id"], r["licence"]) for r in find_licences(documents(spark, texts)).collect()}
+    assert {(n, licence) for n, (licence, _) in enumerate(RULES)} <= found
     assert find_licences(odd).count() == find_licences(empty(spark)).count() == 0
 
 
@@ -280,3 +280,34 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len({r["vec_id"] for r in own} & set(best))
     assert hits >= 0.9 * 90
     assert nearest_vectors(table.filter("vec_id > 900"), F.lit(True)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    a, b, c = prose(21, 80), prose(22, 80), prose(23, 80)  # made-up text
+    rows = [(1, a), (2, f"{a}\nown end"), (2, b), (2, b), (3, f"three\n{b}"), (4, c), (4, f"{c}\nmore"), (None, a)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in got)
+    assert found[:-2] == sorted([(0, a), (1, a), (2, "own end"), (2, b), (2, b), (3, "three")])
+    assert {r[1] for r in found[-2:]} in ({c, "more"}, {"", f"{c}\nmore"})
+
+
+def test_columns_of_the_caller_stay(spark, odd):
+    names = ["_id", "_copy", "_tokens", "_topic", "_tag", "_chance", "_passages", "_left", "with.dot"]
+    own = odd.withColumns({name: F.lit(name) for name in names})
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int")
+    assert own.select(quality_score("text", fit_quality(own, labels))).count() == odd.count()
+    weighed = sampling_weights(own, F.length("_tokens"), F.col("_topic"))
+    for result in (remove_repeated_lines(own), keep_first_of_class(own), pack(own, F.length("_tag")), weighed):
+        assert set(own.columns) <= set(result.columns)
+        assert result.select(*[f"`{name}`" for name in names]).distinct().collect() == [tuple(names)]
+    assert {r["tokens"] for r in weighed.collect()} == {7} and pack(own, F.length("_tag")).filter("length != 4").count() == 0
+
+
+def test_mixing_meets_given_targets(spark):
+    rows = [(i, "w " * 20, ("en", "de", None)[i % 3], "web", 0) for i in range(3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = sampling_weights(docs, word_count("text"), F.lit("t"), share=0.3, targets={"lang": {"en": 3, None: 1}})
+    chances = {r["lang"]: r["p"] for r in got.groupBy("lang").agg(F.avg("probability").alias("p")).collect()}
+    assert chances == {"en": pytest.approx(0.675), None: pytest.approx(0.225), "de": 0}
+    with pytest.raises(ValueError, match="colour"):
+        sampling_weights(docs, word_count("text"), F.lit("t"), targets={"colour": {"red": 1}})
