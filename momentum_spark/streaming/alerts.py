@@ -5,17 +5,17 @@ Readings land as files; each micro-batch (inside ``foreachBatch``):
 1. appends the batch's distinct readings that the readings table lacks
    (so a replayed batch adds nothing),
 2. re-evaluates change points only where they can have moved: for each
-   fund in the batch, from its last stored reading before the batch's
-   earliest new reading onward,
+   fund in the batch, from its earliest new reading onward; what came
+   before is known from the fund's last change point,
 3. appends the change points found there that were not emitted before.
 
 A fund's readings are ordered by pull_timestamp, then return descending
 with NULL last; a reading is emitted when it is the fund's first or its
 return differs from the previous one (exact, NULL equal to NULL).  With
 readings arriving in time order, the emitted rows are exactly the change
-points of the whole history, whatever the batch boundaries.  Work per
-batch is bounded by the funds the batch touches and the span it covers,
-not by the length of the history.
+points of the whole history, whatever the batch boundaries.  A batch reads
+the stored readings of the span it covers and older change points, of which
+there are few, but no older readings.
 """
 
 from __future__ import annotations
@@ -101,7 +101,10 @@ def process_batch(wh: Warehouse, batch: DataFrame) -> None:
         return
     recent = F.col("pull_timestamp") >= wall_clock(earliest)
     insert_absent(wh, readings, "readings", READING_KEYS, SNAPSHOTS, present_filter=recent)
-    changes = span_changes(wh.read(spark, "readings", SNAPSHOTS), readings).select(*CHANGES.names)
+    # A fund's return stays the same from one change point to the next, so they stand for all older readings.
+    older = current_changes(spark, wh).where(~recent).select(*SNAPSHOTS.names)
+    known = wh.read(spark, "readings", SNAPSHOTS).where(recent).unionByName(older)
+    changes = span_changes(known, readings).select(*CHANGES.names)
     since = readings.groupBy("etf").agg(F.min("pull_timestamp").alias("since"))
     held = current_changes(spark, wh).where(recent).join(since, "etf").where("pull_timestamp >= since").select(*CHANGES.names)
     sides = changes.withColumn("side", F.lit(1)).unionByName(held.withColumn("side", F.lit(-1)))

@@ -49,6 +49,26 @@ def test_change_log_does_not_depend_on_batch_order_or_replays(spark, order):
     assert sorted(map(str, current_changes(spark, wh).collect())) == sorted(map(str, expected.select(*current_changes(spark, wh).columns).collect()))
 
 
+def test_last_change_point_stands_for_older_readings(spark):
+    day = lambda n: dt.datetime(2025, 1, n, 17)
+    # Made-up readings; two share a time, the unchanged ones after them are no change points.
+    batches = [
+        [("A.TO", day(1), 0.1), ("A.TO", day(1), None), ("B.TO", day(1), 0.3), ("B.TO", day(1), 0.2)],
+        [("A.TO", day(2), None), ("B.TO", day(2), 0.2)],
+        [("A.TO", day(3), None), ("B.TO", day(4), 0.2), ("C.TO", day(3), 0.5)],
+        [("A.TO", day(5), 0.1), ("B.TO", day(5), 0.3)],
+    ]
+    wh = Warehouse(tempfile.mkdtemp(prefix="older-test-"))
+    for batch in batches:
+        process_batch(wh, spark.createDataFrame(batch, SNAPSHOTS))
+    got = {(r["etf"], r["pull_timestamp"].day, r["return"], r["previous_return"], r["is_first"]) for r in current_changes(spark, wh).collect()}
+    assert got == {
+        ("A.TO", 1, 0.1, None, True), ("A.TO", 1, None, 0.1, False), ("A.TO", 5, 0.1, None, False),
+        ("B.TO", 1, 0.3, None, True), ("B.TO", 1, 0.2, 0.3, False), ("B.TO", 5, 0.3, 0.2, False),
+        ("C.TO", 3, 0.5, None, True),
+    }
+
+
 def test_landing_is_found_by_uri(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="landing-test-"), "tables")
     spark.createDataFrame([("A.TO", dt.datetime(2025, 1, 2), 0.5)], SNAPSHOTS).write.parquet(f"{folder}/return_snapshots.parquet")
