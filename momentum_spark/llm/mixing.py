@@ -23,14 +23,55 @@ ROUNDS = 20
 FEW_CELLS = 100_000  # so many are fitted in one task; more are spread over the cluster
 MARGINALS = ("source", "lang", "topic")
 
+# Words that tell a text's topic, in English, French and German.
+TOPIC_WORDS = {
+    "health": "patient patients disease treatment hospital doctor symptoms medicine "
+    "maladie traitement hôpital médecin santé krankheit behandlung krankenhaus arzt gesundheit",
+    "law": "court judge law defendant plaintiff attorney contract statute "
+    "tribunal juge loi avocat contrat gericht richter gesetz anwalt vertrag",
+    "finance": "bank market investment shares profit inflation stock loan "
+    "banque marché bourse bénéfice crédit aktien börse gewinn kredit zinsen",
+    "technology": "software computer server code data network algorithm internet "
+    "logiciel ordinateur réseau données serveur rechner netzwerk daten programm datei",
+    "sport": "team match season player coach league goal championship "
+    "équipe joueur saison entraîneur championnat mannschaft spieler trainer liga meisterschaft",
+    "science": "research experiment theory species energy molecule physics biology "
+    "recherche expérience théorie espèce énergie forschung theorie energie molekül physik",
+    "politics": "government election parliament minister president vote senate policy "
+    "gouvernement élection parlement ministre politique regierung wahl bundestag partei politik",
+}
+LEAST_TOPIC_WORDS = 2  # different ones in a text; with fewer, its layout decides
+
 
 def word_count(text: Column | str) -> Column:
     """Words of a text between white space, the token weight used here; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def text_topic(text: Column | str, topic_words: dict[str, str] = TOPIC_WORDS) -> Column:
+    """The topic of which a text has the most different words, the first in ``topic_words`` on ties.
+
+    ``topic_words`` maps each topic to its lower-case words, between spaces.  Case does not
+    matter, and words end at white space and ASCII punctuation.  Texts with fewer than
+    ``LEAST_TOPIC_WORDS`` words of every topic, null and empty ones too, have the form of
+    their layout as topic.
+    """
+    lists = {topic: F.array(*map(F.lit, dict.fromkeys(words.split()))) for topic, words in topic_words.items()}
+    every = F.array(*map(F.lit, dict.fromkeys(" ".join(topic_words.values()).split())))
+    words = F.split(F.lower(text), r"[\s\p{Punct}]+")
+
+    def best(found: Column) -> Column:
+        scores = [(F.size(F.array_intersect(found, own)), F.lit(-n), F.lit(topic)) for n, (topic, own) in enumerate(lists.items())]
+        return F.array_max(F.array(*(F.struct(a.alias("words"), b.alias("place"), c.alias("topic")) for a, b, c in scores)))
+
+    # As a one-element array, the few topical words are looked for once and not again for every topic.
+    top = F.transform(F.array(F.array_intersect(words, every)), best)[0]
+    told = F.transform(F.array(top), lambda t: F.when(t["words"] >= LEAST_TOPIC_WORDS, t["topic"]))[0]
+    return F.coalesce(told, text_form(text))
+
+
 def text_form(text: Column | str) -> Column:
-    """A coarse topic told from the layout: table, list, note, article or long read."""
+    """The form of a text, told from its layout: table, list, note, article or long read."""
     text = F.coalesce(text, F.lit("")) if isinstance(text, Column) else F.coalesce(F.col(text), F.lit(""))
     size, lines = F.length(text), F.length(text) - F.length(F.translate(text, "\n", "")) + 1
     bars = size - F.length(F.translate(text, "|", ""))
@@ -144,5 +185,7 @@ def _sampled(docs: DataFrame, share: float, seed: int, targets: dict[str, dict[s
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling probability and fate of every document."""
     docs = read_table(spark, data_dir, "documents")
-    weighed = sampling_weights(docs, word_count("text"), text_form("text"))
+    # Saved without the texts, so their words are counted once.
+    docs = saved(docs.select("doc_id", "source", "lang", word_count("text").alias("tokens"), text_topic("text").alias("topic")), "weighed-texts")
+    weighed = sampling_weights(docs, F.col("tokens"), F.col("topic"))
     return weighed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")

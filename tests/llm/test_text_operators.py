@@ -20,7 +20,7 @@ from momentum_spark.llm.licence_rules import RULES, SENTENCES
 from momentum_spark.llm.licences import ANY_KNOWN, find_licences
 from momentum_spark.llm.line_dedup import patience_matches, remove_repeated_lines
 from momentum_spark.llm import mixing
-from momentum_spark.llm.mixing import sampling_weights, text_form, word_count
+from momentum_spark.llm.mixing import sampling_weights, text_form, text_topic, word_count
 from momentum_spark.llm.near_duplicates import dart_signatures, keep_first_of_class, near_duplicate_classes
 from momentum_spark.llm.neighbours import nearest_vectors
 from momentum_spark.llm.packing import choose_boundaries, length_in_bytes, pack
@@ -311,3 +311,54 @@ def test_mixing_meets_given_targets(spark):
     assert chances == {"en": pytest.approx(0.675), None: pytest.approx(0.225), "de": 0}
     with pytest.raises(ValueError, match="colour"):
         sampling_weights(docs, word_count("text"), F.lit("t"), targets={"colour": {"red": 1}})
+
+
+def test_topics_come_from_what_a_text_says(spark):
+    texts = {  # made-up text
+        1: "The DOCTOR saw one patient; the hospital's software failed.",
+        2: "Le tribunal et l'avocat: un contrat.",
+        3: "court court court court",  # one topical word, however often
+        4: "The team met the judge. Match over, said the court.",  # two each: the first topic listed
+        5: None,
+        6: "",
+        7: "a|b|c|d",
+        8: "nothing " * 50_000 + "Forschung, Physik",
+    }
+    got = {r[0]: r[1] for r in documents(spark, texts).select("doc_id", text_topic("text")).collect()}
+    assert got == {1: "health", 2: "law", 3: "list", 4: "law", 5: "list", 6: "list", 7: "table", 8: "science"}
+    own = documents(spark, {1: "A cat and a dog"}).select(text_topic("text", {"pets": "cat dog", "cars": "wheel"}))
+    assert own.first()[0] == "pets"
+
+
+def test_raking_matches_plain_loops(spark):
+    rng = np.random.default_rng(5)
+    tokens = rng.integers(1, 1000, (4, 3, 2)).astype(float)
+    tokens[0, 0, 0] = 30_000  # one cell holds most of the text
+    names = ("source", "lang", "topic")
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(tokens)], "source string, lang string, topic string, tokens long")
+    shares = [tokens.sum(axis=tuple({0, 1, 2} - {k})) ** 0.5 for k in range(3)]
+    weight = tokens * 0.3
+    for _ in range(mixing.ROUNDS):
+        old = weight
+        for k, share in enumerate(shares):
+            goal = share / share.sum() * 0.3 * tokens.sum()
+            factor = goal / weight.sum(axis=tuple({0, 1, 2} - {k}))
+            weight = np.minimum(tokens, weight * np.expand_dims(factor, tuple({0, 1, 2} - {k})))
+        if np.abs(weight - old).sum() <= mixing.TOLERANCE * weight.sum():
+            break
+    got = mixing.rake(cells, {name: mixing.smoothed_targets(cells, name) for name in names}, 0.3).collect()
+    assert {tuple(int(r[n]) for n in names): r["weight"] for r in got} == pytest.approx({at: w for at, w in np.ndenumerate(weight)})
+
+
+def test_packing_and_mixing_by_token_counts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    docs = documents(spark, {i: prose(i, 20 + i) for i in range(40)})
+    counts = count_tokens(docs, path, tempfile.mkdtemp(prefix="token-test-") + "/cache")
+    docs = docs.join(counts.select("doc_id", "n_tokens"), "doc_id").cache()
+    tokens = {r["doc_id"]: r["n_tokens"] for r in docs.collect()}
+    packed = pack(docs, F.col("n_tokens"), buckets=3, batch_tokens=1000).collect()
+    assert {r["doc_id"]: r["length"] for r in packed} == tokens and len(packed) == 40
+    for batch in {r["batch_id"] for r in packed}:
+        own = [r["padded_length"] for r in packed if r["batch_id"] == batch]
+        assert sum(own) <= 1000 or len(own) == 1
+    assert {r["doc_id"]: r["tokens"] for r in sampling_weights(docs, F.col("n_tokens"), text_topic("text")).collect()} == tokens
