@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from momentum_spark.llm.line_dedup import remove_repeated_lines
-from momentum_spark.llm.mixing import sampling_weights, text_form, word_count
+from momentum_spark.llm.mixing import sampling_weights, text_topic, word_count
 from momentum_spark.llm.near_duplicates import keep_first_of_class
 from momentum_spark.llm.packing import length_in_bytes, pack
 from momentum_spark.llm.quality import KEEP_SCORE, fit_quality, learning_labels, quality_score
@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample of half the text in which no source or language dominates."""
-    return sampling_weights(docs, word_count("text"), text_form("text")).filter("sampled").select(docs.columns)
+    """A sample of half the text in which no source, language or topic dominates."""
+    return sampling_weights(docs, word_count("text"), text_topic("text")).filter("sampled").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
