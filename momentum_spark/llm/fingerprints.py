@@ -127,7 +127,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     Documents stand in descending order of doc_id, and the first follows the last.
     The edited form replaces a text's last half with the start of the next text.
     Null texts count as empty; rows with a null doc_id have no place and are left
-    out; of rows that share a doc_id, the text that sorts last comes first.
+    out; of rows that share a doc_id, the text with the greatest MD5 digest comes first.
 
     Texts are shuffled once, in ranges of doc_ids.  The first row of each range also
     goes to the range before it, where the last row needs it.
@@ -142,7 +142,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     heads = broadcast_if_small(saved(heads, "range-heads"))
     leads = rows.withColumn("digest", F.md5("text")).join(heads, ["doc_id", "digest"]).dropDuplicates(["doc_id"])
     placed = rows.withColumn("lead", F.lit(False)).union(leads.select("before", "doc_id", "text", F.lit(True)))
-    parts = placed.repartition("range").sortWithinPartitions("range", "lead", F.desc("doc_id"), F.desc("text"))
+    parts = placed.repartition("range").sortWithinPartitions("range", "lead", F.desc("doc_id"), F.md5("text").desc())
     return parts.mapInArrow(_compare, EDITS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from momentum_spark.llm import web_archives as warc
 from momentum_spark.llm.components import components
-from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, winnow
+from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, fingerprint, winnow
 from momentum_spark.llm.licence_rules import RULES, SENTENCES
 from momentum_spark.llm.licences import ANY_KNOWN, find_licences
 from momentum_spark.llm.line_dedup import patience_matches, remove_repeated_lines
@@ -362,3 +362,28 @@ def test_packing_and_mixing_by_token_counts(spark):
         own = [r["padded_length"] for r in packed if r["batch_id"] == batch]
         assert sum(own) <= 1000 or len(own) == 1
     assert {r["doc_id"]: r["tokens"] for r in sampling_weights(docs, F.col("n_tokens"), text_topic("text")).collect()} == tokens
+
+
+def test_likeness_of_edited_and_next_texts(spark):
+    # Made-up texts in three ranges of ids; several share an id at the head of a range.
+    base = prose(31, 120)
+    rows = [(9000, base), (9000, prose(32, 90)), (9000, prose(33, 70)), (5000, base[:400] + prose(34, 40)), (5000, base), (7, prose(35, 60)), (3, ""), (2, None)]
+    order = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0], hashlib.md5(r[1].encode()).hexdigest()), reverse=True)
+
+    def alike(a, b):
+        a, b = set(winnow(a)[0].tolist()), set(winnow(b)[0].tolist())
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    expected = []
+    for (i, text), (_, following) in zip(order, order[1:] + order[:1]):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        expected.append((i, hashlib.sha256(edited.encode()).hexdigest(), alike(text, edited), alike(text, following)))
+    got = edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "edited_sha256", "near_edited", "near_next")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_fingerprint_column_holds_hashes_and_positions(spark, odd):
+    for text, found in odd.select("text", fingerprint("text")).collect():
+        hashes, places = winnow(text)
+        assert [(r["hash"], r["position"]) for r in found] == list(zip(hashes.tolist(), places.tolist()))
