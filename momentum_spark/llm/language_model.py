@@ -38,6 +38,7 @@ WIDTH = 24  # numbers in a vector
 BEFORE = 5  # words that a prediction looks back on
 NOISE = 64  # noise words for each batch
 BATCH = 1024
+SCORED = 512  # words whose scores for all classes are held at once, so that they stay in the processor's cache
 RATE = 0.1
 ROUNDS = 3
 LEAST_TOKENS = 8_000_000  # small corpora are read several times, up to about this many tokens
@@ -119,43 +120,64 @@ class LanguageModel:
     def log_probabilities(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word's class."""
         vectors, scales, after, bias = self.parts()
-        scaled = [vectors * s for s in scales]
+        # One more number in each vector adds the bias.
+        scaled = np.zeros((BEFORE, len(bias), WIDTH + 1), np.float32)
+        scaled[..., :WIDTH], scaled[0, :, WIDTH] = vectors * scales[:, None], 1
+        columns = np.ascontiguousarray(np.column_stack([after, bias]).T)
+        # Lengths bound products, so they tell whether a highest score may be too far from 0 for its exponential.
+        length = lambda x: np.sqrt((x**2).sum(axis=-1)).max(axis=-1)
+        far = length(scaled[..., :WIDTH]).sum() * length(after) + abs(bias.max()) > 60
         context, out = self.before(classes, rows), np.empty(len(classes))
-        for at in range(0, len(classes), 4096):
-            near = context[at : at + 4096]
-            scores = sum(scaled[k][near[:, k]] for k in range(BEFORE)) @ after.T + bias
-            own = scores[np.arange(len(scores)), classes[at : at + 4096]]
-            top = scores.max(axis=1, keepdims=True)
-            np.exp(scores - top, out=scores)
-            out[at : at + 4096] = own - top[:, 0] - np.log(scores.sum(axis=1))
+        room, ones = np.empty((SCORED, len(bias)), np.float32), np.ones(len(bias), np.float32)
+        for at in range(0, len(classes), SCORED):
+            guess = _guess(scaled, context[at : at + SCORED])
+            scores = np.matmul(guess, columns, out=room[: len(guess)])
+            if far:
+                scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), classes[at : at + SCORED]]
+            np.exp(scores, out=scores)
+            out[at : at + SCORED] = own - np.log(scores @ ones)
         return out
 
 
+def _guess(scaled: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The prediction after each row of words: the sum of their vectors, scaled for their places."""
+    out = scaled[0].take(context[:, 0], axis=0)
+    for k in range(1, BEFORE):
+        out += scaled[k].take(context[:, k], axis=0)
+    return out
+
+
 def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sums of ``values`` by row number."""
-    order = np.argsort(rows, kind="stable")
+    """Sums of ``values`` by row number, each below 65,536; with more rows than values, the values repeat."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # numbers this short are sorted without comparisons
     found = rows[order]
     first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
     out = np.zeros((n, values.shape[1]), np.float32)
-    out[found[first]] = np.add.reduceat(values[order], first, axis=0)
+    # Complex numbers add two columns at once, which halves the work.
+    pairs = values.take(order % len(values), axis=0).view(np.complex64)
+    out[found[first]] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
     return out
 
 
 def _learn(model: LanguageModel, weights: np.ndarray, speed: np.ndarray, classes: np.ndarray, context: np.ndarray, noise: np.ndarray, usual: np.ndarray) -> None:
     """One step: raise the scores of the words found and lower those of ``noise``, in place."""
     vectors, scales, after, bias = model.parts(weights)
-    near = vectors[context]  # word, place, width
-    guess = (near * scales).sum(axis=1)
-    found = (guess * after[classes]).sum(axis=1) + bias[classes] - usual[classes]
-    other = guess @ after[noise].T + bias[noise] - usual[noise]
+    guess, own = _guess(vectors * scales[:, None], context), after.take(classes, axis=0)
+    found = np.einsum("ij,ij->i", guess, own) + bias[classes] - usual[classes]
+    other = guess @ after[noise].T
+    other += bias[noise] - usual[noise]
     up = -1 / (1 + np.exp(np.clip(found, -30, 30)))
     down = 1 / (1 + np.exp(-np.clip(other, -30, 30)))
-    back = up[:, None] * after[classes] + down @ after[noise]
+    back = up[:, None] * own + down @ after[noise]
     n = len(model.sizes)
-    moved = np.concatenate([np.column_stack([up[:, None] * guess, up]), np.column_stack([down.T @ guess, down.sum(axis=0)])])
-    moved = _summed(np.concatenate([classes, noise]), moved, n)
-    inner = _summed(context.ravel(), (back[:, None, :] * scales).reshape(-1, WIDTH), n)
-    slopes = np.concatenate([inner.ravel(), (near * back[:, None, :]).sum(axis=0).ravel(), moved[:, :-1].ravel(), moved[:, -1]]) / len(classes)
+    both = np.concatenate([classes, noise])
+    moved = _summed(both, np.concatenate([up[:, None] * guess, down.T @ guess]), n)
+    lifted = np.bincount(both, np.concatenate([up, down.sum(axis=0)]), n).astype(np.float32)
+    # What goes back to each class at each place serves both its vector and the scale of the place.
+    inner = _summed((context + n * np.arange(BEFORE)).T.ravel(), back, BEFORE * n).reshape(BEFORE, n, WIDTH)
+    by_class, by_place = np.einsum("knw,kw->nw", inner, scales), np.einsum("knw,nw->kw", inner, vectors)
+    slopes = np.concatenate([by_class.ravel(), by_place.ravel(), moved.ravel(), lifted]) / len(classes)
     speed += slopes**2
     weights -= RATE * slopes / np.sqrt(speed + 1e-8)
 

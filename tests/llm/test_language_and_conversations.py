@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from momentum_spark.llm import conversation_repair as repair
+from momentum_spark.llm import language_model as lm
 from momentum_spark.llm import perfect_hash
 from momentum_spark.llm.conversation_repair import conversation_reports, repair_conversations, repaired_turns
 from momentum_spark.llm.divergence import source_divergence
@@ -160,3 +161,47 @@ def test_probabilities_of_all_classes_add_up(spark):
     every = np.arange(len(model.sizes))
     alone = [model.log_probabilities(np.array([model.classes[0], c]), np.array([0, 0]))[1] for c in every]
     assert np.exp(alone).sum() == pytest.approx(1, abs=1e-4)
+
+
+def _model(rng: np.random.Generator, spread: float) -> lm.LanguageModel:
+    n = lm.ENDINGS + lm.SINGLES
+    weights = rng.normal(0, spread, 2 * n * lm.WIDTH + lm.BEFORE * lm.WIDTH + n).astype(np.float32)
+    return lm.LanguageModel(np.arange(1), np.arange(1), np.arange(1), np.ones(n), 1, 1, weights)
+
+
+@pytest.mark.parametrize("spread", [0.3, 3])
+def test_class_probabilities_match_plain_arithmetic(spread):
+    """Also with scores too large for the exponentials of short floats."""
+    rng = np.random.default_rng(1)
+    model = _model(rng, spread)
+    classes, rows = rng.integers(0, len(model.sizes), 1200), np.repeat([0, 1, 2], 400)
+    vectors, scales, after, bias = (p.astype(float) for p in model.parts())
+    scores = (vectors[model.before(classes, rows)] * scales).sum(axis=1) @ after.T + bias
+    top = scores.max(axis=1)
+    expected = scores[np.arange(1200), classes] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    assert model.log_probabilities(classes, rows) == pytest.approx(expected, rel=1e-4, abs=1e-3)
+
+
+def test_a_training_step_follows_the_slope():
+    """Each weight moves by the slope that plain loops over words and places give."""
+    rng = np.random.default_rng(2)
+    model = _model(rng, 0.3)
+    n = len(model.sizes)
+    classes, context, noise = rng.integers(0, 9, 50), rng.integers(0, 9, (50, lm.BEFORE)), rng.integers(0, 9, lm.NOISE)
+    usual = np.full(n, -1, np.float32)
+    vectors, scales, after, bias = (p.astype(float) for p in model.parts())
+    slopes = [np.zeros_like(p) for p in (vectors, scales, after, bias)]
+    for c, near in zip(classes, context):
+        guess, back = sum(vectors[w] * s for w, s in zip(near, scales)), np.zeros(lm.WIDTH)
+        for target, wanted in [(c, 1), *((w, 0) for w in noise)]:
+            error = 1 / (1 + np.exp(-(guess @ after[target] + bias[target] - usual[target]))) - wanted
+            slopes[2][target] += error * guess
+            slopes[3][target] += error
+            back += error * after[target]
+        for k, w in enumerate(near):
+            slopes[0][w] += back * scales[k]
+            slopes[1][k] += back * vectors[w]
+    speed, weights = np.zeros(len(model.weights), np.float32), model.weights.copy()
+    lm._learn(model, weights, speed, classes, context, noise, usual)
+    assert np.sqrt(speed) == pytest.approx(np.abs(np.concatenate([p.ravel() for p in slopes])) / 50, rel=1e-3, abs=1e-5)
+    assert (np.sign(model.weights - weights) == np.sign(np.concatenate([p.ravel() for p in slopes])))[speed > 1e-6].all()
