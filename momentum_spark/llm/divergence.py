@@ -27,6 +27,7 @@ TERMS = np.array([WORD if b >= 128 or chr(b).isalpha() else SPACE for b in range
 LEAST_DOCUMENTS = 30  # of its language, for a term to be kept
 TOP_TERMS = 50
 BROADCAST_TERMS = 1 << 20
+HELD_TERMS = 1 << 20  # counts of single terms that a task holds before it adds them up
 SLOT_PARTS = 16  # parts of the vocabulary, whose counts are added up apart
 TASKS = 64  # tasks whose counts are added up at once
 PART_TERMS = 1 << 10  # terms whose shares all sources are compared on at once
@@ -42,6 +43,7 @@ TERM_COUNTS = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
+DOCUMENTS = T.StructType([TERM_COUNTS["lang"], TERM_COUNTS["term"], TERM_COUNTS["documents"]])
 SLOT_COUNTS = T.StructType([*TERM_COUNTS.fields[:2], T.StructField("part", T.IntegerType()), T.StructField("slots", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType()))])
 GAPS = T.StructType([T.StructField("lang", T.StringType()), *[T.StructField(n, T.StringType()) for n in ("source", "item")], T.StructField("value", T.LongType())])
 
@@ -79,6 +81,23 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([lang, source, terms, pa.array(fresh), pa.array(count)], TERM_COUNTS.names)
 
 
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a language each term occurs, added up over many texts before they are shuffled."""
+    held: list[pa.RecordBatch] = []
+
+    def total() -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).group_by(["lang", "term"], use_threads=False).aggregate([("documents", "sum")])
+        return rows.select(["lang", "term", "documents_sum"]).rename_columns(DOCUMENTS.names).to_batches()
+
+    for batch in _terms(batches):
+        held.append(batch.select(DOCUMENTS.names))
+        if sum(len(b) for b in held) > HELD_TERMS:
+            yield from total()
+            held.clear()
+    if held:
+        yield from total()
+
+
 def _slot_counts(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
     columns = list(zip(*rows)) or [()] * len(kinds)
@@ -131,7 +150,8 @@ def _recount(vocabulary) -> callable:
 
 def frequent_terms(texts: DataFrame, least: int) -> DataFrame:
     """(lang, term, documents) of the terms that at least ``least`` documents of their language hold."""
-    found = texts.mapInArrow(_terms, TERM_COUNTS).groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+    # Sources don't matter here; as one, they share their terms.
+    found = texts.withColumn("source", F.lit("")).mapInArrow(_documents, DOCUMENTS).groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
     return found.filter(F.col("documents") >= least)
 
 

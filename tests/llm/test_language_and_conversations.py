@@ -9,12 +9,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from momentum_spark.llm import conversation_repair as repair
+from momentum_spark.llm import divergence, perfect_hash
 from momentum_spark.llm import language_model as lm
-from momentum_spark.llm import perfect_hash
 from momentum_spark.llm.conversation_repair import conversation_reports, repair_conversations, repaired_turns
 from momentum_spark.llm.divergence import source_divergence
 from momentum_spark.llm.language_model import fit_language_model, language_scores, word_counts
@@ -136,6 +137,15 @@ def test_source_divergence_matches_brute_force(spark, most):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_a_task_sends_each_term_once_per_language():
+    """However many texts and sources of the language use it."""
+    rows = [("a", f"s{n % 3}", "the cat the end"[: 7 + n]) for n in range(9)] + [("b", "s0", "The cat"), ("b", "s1", "")]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("lang", "source", "text"), r)) for r in part]) for part in (rows[:4], rows[4:])]
+    sent = [tuple(r.values()) for b in divergence._documents(iter(batches)) for r in b.to_pylist()]
+    seen = Counter((lang, term) for lang, _, text in rows for term in set(text.lower().split()))
+    assert sorted(sent) == sorted((*k, n) for k, n in seen.items())
+
+
 def test_language_scores(spark):
     rng = random.Random(3)
     words = {lang: [lang + a + b for a in "aeiou" for b in "lnrst"] for lang in "pq"}
