@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from momentum_spark.functions import rounding
+from momentum_spark.functions.rounding import round_cents_exact
 from momentum_spark.operators.audit import dividend_differences, missing_days
 from momentum_spark.operators.history import month_bars_with_dividends
 from momentum_spark.operators.momentum import rule_and_holding
@@ -97,3 +102,19 @@ def test_substitutes(spark, block):
     assert [r[:3] for r in got[3:]] == [("F", 1, "A"), ("F", 2, "B"), ("F", 3, "C")]
     assert closest_funds(months, tickers, 5).count() == 0
     assert closest_funds(months.limit(0), tickers).count() == 0
+
+
+def test_cents_are_those_of_the_exact_value(spark):
+    """For ordinary prices, values around half a cent and those too large to be scaled."""
+    rng = random.Random(4)
+    values = [n / 1000 for n in range(-500, 3000)] + [rng.uniform(-1e3, 1e3) for _ in range(2000)]
+    values += [rng.randrange(10**11) / 100 + 0.005 for _ in range(2000)] + [rng.uniform(-1e12, 1e12) for _ in range(500)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_cents_exact("v").alias("cents")).collect()
+    assert [r["cents"] for r in rows] == [float(Decimal(r["v"]).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for r in rows]
+    assert not any(str(r["cents"]) == "-0.0" for r in rows)
+
+
+def test_only_values_near_half_a_cent_are_written_as_text(spark, monkeypatch):
+    monkeypatch.setattr(rounding, "_two_decimals", lambda x: F.raise_error(F.lit("written as text")).cast("string"))
+    prices = spark.createDataFrame([(12.3456,), (0.1,), (-7.019,), (250000.004,)], "v double")
+    assert [r[0] for r in prices.select(round_cents_exact("v")).collect()] == [12.35, 0.1, -7.02, 250000.0]
