@@ -6,9 +6,11 @@ nearer than before.  The first graph comes from comparing vectors within small
 leaves of random projection trees.  A search starts from a few vectors and keeps moving
 to the neighbours of the nearest ones found, until none of them is new.
 
-Vectors are held in blocks of nearby ones.  A round sends a vector once to each block
-that needs it, not once to each neighbour.  Equal vectors are one node of the graph,
-so a frequent vector costs no more than any other.
+Vectors are dealt into blocks of nearby ones, several times over and each time along
+other borders, so that neighbours parted by one border meet elsewhere.  NN-descent runs
+within each block, and the graph joins what all blocks found.  A vector is thus sent
+a fixed number of times, however many there are.  Equal vectors are one node of the
+graph, so a frequent vector costs no more than any other.
 """
 
 from __future__ import annotations
@@ -24,11 +26,14 @@ from pyspark.sql import types as T
 from momentum_spark.llm.storage import read_table, saved
 
 NEIGHBOURS = 40  # kept for each vector
-BLOCK_ROWS = 10_000  # vectors in a block, about
+BLOCK_ROWS = 10_000  # vectors in a block, about, at most
+DEALS = 8  # times that all vectors are dealt into blocks
+LINKS = 20  # neighbours that each deal finds for a vector
+SAMPLED = 32  # vectors a block, on average, that fix the borders
 LEAF_ROWS = 500  # vectors compared with each other at first, at most
-TREES = 4
+TREES = 2
 ROUNDS = 8
-SETTLED = 0.05  # a graph is done when a round changes a smaller share of it
+SETTLED = 0.05  # a block's graph is done when a round changes a smaller share of it
 BEAM = 256  # nearest vectors that a search keeps
 STEP = 32  # of these, how many it follows at once
 ENTRIES = 256  # vectors, fixed for all searches, of which the nearest start one
@@ -76,50 +81,62 @@ def _leaves(x: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
         todo += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
 
 
-def _first_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nearest neighbours of a block's vectors within the leaves of a few trees."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not len(table):
-        return
-    nodes, x = table.column(0).to_numpy(), _matrix(table.column(1))
-    ids, near = np.zeros((len(x), NEIGHBOURS), np.int64), np.full((len(x), NEIGHBOURS), np.inf, np.float32)
+def _first_neighbours(x: np.ndarray, links: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest neighbours of a block's vectors within the leaves of a few trees; free places are infinitely far."""
+    ids = np.repeat(np.arange(len(x))[:, None], links, axis=1)
+    near = np.full(ids.shape, np.inf, np.float32)
     for tree in range(TREES):
-        for leaf in _leaves(x, np.random.default_rng(tree)):
+        for leaf in _leaves(x, np.random.default_rng([seed, tree])):
             d = _squares(x[leaf])
             np.fill_diagonal(d, np.inf)
-            best = np.argpartition(d, min(NEIGHBOURS, len(leaf) - 1), axis=1)[:, :NEIGHBOURS]
-            both = np.hstack([ids[leaf], nodes[leaf][best]]), np.hstack([near[leaf], np.take_along_axis(d, best, 1)])
+            best = np.argpartition(d, min(links, len(leaf) - 1), axis=1)[:, :links]
+            both = np.hstack([ids[leaf], leaf[best]]), np.hstack([near[leaf], np.take_along_axis(d, best, 1)])
             # Free places repeat the vector's own id and stay infinite.
-            ids[leaf], near[leaf] = _nearest(np.where(np.isinf(both[1]), nodes[leaf][:, None], both[0]), both[1], NEIGHBOURS)
-    row, place = np.nonzero(np.isfinite(near))
-    yield pa.RecordBatch.from_arrays([pa.array(nodes[row]), pa.array(ids[row, place]), pa.array(near[row, place])], EDGES.names)
-
-
-def _closer(lists: pa.Table, vectors: pa.Table) -> pa.Table:
-    """Pairs of vectors around one common neighbour that are nearer than what either has."""
-    nodes, x = vectors.column("member").to_numpy(), _matrix(vectors.column("vector"))
-    reach = vectors.column("reach").to_numpy()
-    order = np.argsort(nodes)
-    nodes, x, reach = nodes[order], x[order], reach[order]
-    around = lists.column("around").combine_chunks()
-    counts = np.diff(around.offsets.to_numpy())
-    flat = np.searchsorted(nodes, around.flatten().to_numpy())
-    starts = np.concatenate([[0], np.cumsum(counts)])
-    width = int(counts.max(initial=0))
-    out = [np.empty((0, 2), np.int64)], [np.empty(0, np.float32)]
-    for at in range(0, len(counts), 256):
-        some = counts[at : at + 256]
-        free = np.arange(width) >= some[:, None]
-        pick = flat[np.minimum(starts[at : at + len(some), None] + np.arange(width), len(flat) - 1)]
-        d = _squares(x[pick]).astype(np.float32)
-        d[free[:, :, None] | free[:, None, :]] = np.inf
+            ids[leaf], near[leaf] = _nearest(np.where(np.isinf(both[1]), leaf[:, None], both[0]), both[1], links)
+    return ids, near
+
+
+def _closer(x: np.ndarray, ids: np.ndarray, near: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, int]:
+    """One round: compare the vectors around each vector; also returns how many neighbours are new."""
+    n, links = ids.shape
+    # A vector's surroundings: itself, its neighbours and some of those that it is a neighbour of.
+    edges = rng.permutation(np.flatnonzero(np.isfinite(near)))
+    edges = edges[np.argsort(ids.ravel()[edges], kind="stable")]
+    other = ids.ravel()[edges]
+    place = np.arange(len(other)) - np.searchsorted(other, other)
+    back = np.repeat(np.arange(n)[:, None], links, axis=1)
+    back[other[place < links], place[place < links]] = edges[place < links] // links
+    around = np.hstack([np.arange(n)[:, None], ids, back])
+
+    pairs, distances = [edges // links * n + other], [near.ravel()[edges]]
+    for at in range(0, n, 256):
+        pick = around[at : at + 256]
+        d = _squares(x[pick])
         a, b = np.broadcast_to(pick[:, :, None], d.shape), np.broadcast_to(pick[:, None, :], d.shape)
-        better = (d < reach[a]) & (a != b)
-        out[0].append(np.stack([a[better], b[better]], axis=1))
-        out[1].append(d[better])
-    pairs, distance = np.concatenate(out[0]), np.concatenate(out[1])
-    _, first = np.unique(pairs[:, 0] * len(nodes) + pairs[:, 1], return_index=True)
-    return pa.table([pa.array(nodes[pairs[first, 0]]), pa.array(nodes[pairs[first, 1]]), pa.array(distance[first])], EDGES.names)
+        better = (d < near[:, -1][a]) & (a != b)
+        found, first = np.unique(a[better] * n + b[better], return_index=True)
+        pairs.append(found)
+        distances.append(d[better][first])
+    # A pair found again keeps its first distance, so rounding makes none look new.
+    pairs, first = np.unique(np.concatenate(pairs), return_index=True)
+    distance, new = np.concatenate(distances)[first], first >= len(edges)
+    order = np.lexsort((distance, pairs // n))
+    row = pairs[order] // n
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    order, row, place = order[place < links], row[place < links], place[place < links]
+    ids, near = np.repeat(np.arange(n)[:, None], links, axis=1), np.full(ids.shape, np.inf, np.float32)
+    ids[row, place], near[row, place] = pairs[order] % n, distance[order]
+    return ids, near, int(new[order].sum())
+
+
+def _descend(x: np.ndarray, links: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """NN-descent: places and squared distances of the neighbours found for each row of ``x``."""
+    ids, near = _first_neighbours(x, links, seed)
+    for turn in range(ROUNDS if len(x) > LEAF_ROWS else 0):  # one leaf has compared all
+        ids, near, new = _closer(x, ids, near, np.random.default_rng([seed, turn]))
+        if new < SETTLED * ids.size:
+            break
+    return ids, near
 
 
 def _keep_nearest(edges: DataFrame) -> DataFrame:
@@ -129,43 +146,74 @@ def _keep_nearest(edges: DataFrame) -> DataFrame:
     return once.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= NEIGHBOURS)
 
 
+def _borders(sample: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Halve a sample ``depth`` times, each part between two centres of its own.
+
+    Returns a direction and the median along it for each part; part i has the halves 2i and 2i + 1.
+    """
+    directions, medians = np.zeros((2**depth, sample.shape[1]), np.float32), np.zeros(2**depth, np.float32)
+    parts = {1: sample}
+    for i in range(1, 2**depth):
+        part = parts.pop(i)
+        a, b = part[rng.integers(len(part), size=2)] if len(part) else np.zeros((2, sample.shape[1]))
+        for _ in range(5):
+            side = part @ (a - b) > (a @ a - b @ b) / 2
+            if side.all() or not side.any():
+                break
+            a, b = part[side].mean(axis=0), part[~side].mean(axis=0)
+        # A little chance in the direction keeps different vectors from falling on one point.
+        along = (a - b) / (np.linalg.norm(a - b) or 1) + rng.normal(size=len(a)) * 0.1 / len(a) ** 0.5
+        directions[i] = along
+        places = part @ directions[i]
+        medians[i] = np.median(places) if len(part) else 0
+        parts[2 * i], parts[2 * i + 1] = part[places <= medians[i]], part[places > medians[i]]
+    return directions, medians
+
+
+def _blocks(nodes: DataFrame, rows: int):
+    """A column function: the block of a vector in each deal.  Blocks are of about one size."""
+    depth = int(np.ceil(np.log2(max(1, rows / BLOCK_ROWS))))
+    if not depth:
+        return lambda vector: F.array(F.lit(0))
+    every = max(1, rows // max(4096, SAMPLED * 2**depth))
+    sample = _matrix(nodes.filter(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).select("vector").toArrow().column(0))
+    borders = [_borders(sample, depth, np.random.default_rng(deal)) for deal in range(DEALS)]
+
+    def deal(vectors: pa.Array) -> pa.Array:
+        v = _matrix(vectors)
+        blocks = np.ones((len(v), DEALS), np.int32)
+        for k, (directions, medians) in enumerate(borders if len(v) else []):
+            for _ in range(depth):
+                at = blocks[:, k]
+                blocks[:, k] = 2 * at + (np.einsum("ij,ij->i", v, directions[at]) > medians[at])
+        return pa.array(list(blocks), pa.list_(pa.int32()))
+
+    return F.arrow_udf(deal, T.ArrayType(T.IntegerType()))
+
+
+def dealt_vectors(nodes: DataFrame, rows: int) -> DataFrame:
+    """(node, vector, deal, block): each of the ``rows`` vectors once in every deal, or just once if one block holds all."""
+    dealt = nodes.select("node", "vector", F.posexplode(_blocks(nodes, rows)("vector")).alias("deal", "block"))
+    return dealt.repartition(DEALS * (rows // BLOCK_ROWS + 1), "deal", "block")
+
+
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """(node, other, distance, place): the nearest neighbours found for each vector.
 
     ``nodes`` has distinct, finite vectors of one length: node long, vector array<float>.
     The distance is squared.
     """
-    blocks = nodes.count() // BLOCK_ROWS + 1
-    first, placed = None, None
-    for turn in range(2):  # what one projection tears apart, the other may keep together
-        along = F.arrow_udf(lambda v, turn=turn: pa.array(_matrix(v) @ np.random.default_rng(99 + turn).normal(size=len(v[0])) if len(v) else np.empty(0)), T.DoubleType())
-        sorted_nodes = nodes.withColumn("_along", along("vector")).repartitionByRange(blocks, "_along").drop("_along")
-        if placed is None:
-            placed = saved(sorted_nodes.select("node", F.spark_partition_id().alias("block")), "vector-blocks")
-        edges = sorted_nodes.select("node", "vector").mapInArrow(_first_edges, EDGES)
-        first = edges if first is None else first.union(edges)
-    graph = saved(_keep_nearest(first), "neighbour-graph")
-    size = max(1, graph.count())
-
-    for turn in range(ROUNDS):
-        # A node's surroundings: its neighbours and some of those that it is a neighbour of.
-        order = Window.partitionBy("other").orderBy(F.xxhash64("node", F.lit(turn)))
-        back = graph.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= NEIGHBOURS)
-        both = graph.select("node", "other").union(back.select("other", "node"))
-        both = both.union(nodes.select("node", F.col("node").alias("other")))
-        lists = both.groupBy("node").agg(F.collect_set("other").alias("around")).join(placed.select("node", "block"), "node")
-        lists = saved(lists, "surroundings")
-        reach = graph.groupBy("node").agg(F.when(F.count("*") == NEIGHBOURS, F.max("distance")).otherwise(F.lit(float("inf"))).cast("float").alias("reach"))
-        known = nodes.join(reach, "node", "left").select(F.col("node").alias("member"), "vector", F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"))
-        needed = lists.select(F.col("block").alias("for_block"), F.explode("around").alias("member")).distinct().join(known, "member")
-        found = lists.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(_closer, EDGES)
-        new = _keep_nearest(graph.select(EDGES.names).union(found))
-        new = saved(new, "neighbour-graph")
-        changed = new.join(graph, ["node", "other"], "left_anti").count()
-        graph = new
-        if changed < SETTLED * size:
-            break
-    return graph
+    rows = nodes.count()
+    links = LINKS if rows > BLOCK_ROWS else NEIGHBOURS
+
+    def edges(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        names = block.column("node").to_numpy()
+        ids, near = _descend(_matrix(block.column("vector")), links, key[0].as_py())
+        row, place = np.nonzero(np.isfinite(near))
+        return pa.table([names[row], names[ids[row, place]], near[row, place]], EDGES.names)
+
+    found = dealt_vectors(nodes, rows).groupBy("deal", "block").applyInArrow(edges, EDGES)
+    return saved(_keep_nearest(found), "neighbour-graph")
 
 
 @F.arrow_udf(T.DoubleType())

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from momentum_spark.llm import neighbours
 from momentum_spark.llm import web_archives as warc
 from momentum_spark.llm.components import components
 from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, fingerprint, winnow
@@ -282,6 +283,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors(table.filter("vec_id > 900"), F.lit(True)).count() == 0
 
 
+def test_vectors_go_to_a_fixed_number_of_blocks(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=(1600, 16)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<float>").cache()
+    for rows in (800, 100):  # 2 and 16 blocks
+        monkeypatch.setattr(neighbours, "BLOCK_ROWS", rows)
+        sizes = [r["count"] for r in neighbours.dealt_vectors(nodes, 1600).groupBy("deal", "block").count().collect()]
+        assert sum(sizes) == neighbours.DEALS * 1600 and len(sizes) == neighbours.DEALS * 1600 // rows and max(sizes) <= 2 * rows
+    table = nodes.toDF("vec_id", "embedding")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, F.col("vec_id") % 100 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 1600, 100) for i in np.argsort(((x - x[q]) ** 2).sum(1))[1:11]}
+    assert len(got & best) >= 0.9 * len(best)
+
+
 def test_different_texts_under_one_id(spark):
     a, b, c = prose(21, 80), prose(22, 80), prose(23, 80)  # made-up text
     rows = [(1, a), (2, f"{a}\nown end"), (2, b), (2, b), (3, f"three\n{b}"), (4, c), (4, f"{c}\nmore"), (None, a)]
