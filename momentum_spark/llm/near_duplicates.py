@@ -14,7 +14,8 @@ often it occurs.
 Bands of coordinates bring similar documents into common buckets.  Inside a
 bucket, members are compared with one pivot, not with each other.  Only where
 that leaves a bucket in several classes are members of different classes
-compared.  Every link is confirmed on the exact shingle sets.
+compared, and of these only pairs that a bound on their common shingles allows.
+Every link is confirmed on the exact shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,7 @@ ROWS = 8
 SKETCH_BITS = 4
 SKETCH_WORDS = -(-BANDS * ROWS // 64)
 SKETCH_APART = 110
+PARITY_WORDS = 16  # of 64 places each, a power of two
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n: int, length: int) -> np.ndarray:
@@ -108,10 +110,24 @@ def _sketches(signature: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=2).view(np.int64).reshape(len(signature), -1)
 
 
-@F.arrow_udf(T.StructType([T.StructField("buckets", LONGS), T.StructField("sketch", LONGS), T.StructField("size", T.IntegerType())]))
+def parities(elements: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` sets, the hashed places that hold an odd number of its elements, packed into 64-bit words.
+
+    What two sets share cancels out, so they differ in at least as many elements as their parities do in places.
+    """
+    place = mix(elements) % np.uint64(PARITY_WORDS * 64)
+    out = np.zeros(n * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(out, rows * PARITY_WORDS + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return out.view(np.int64).reshape(n, PARITY_WORDS)
+
+
+MARKS = [T.StructField(name, LONGS) for name in ("buckets", "sketch", "parity")]
+
+
+@F.arrow_udf(T.StructType([*MARKS, T.StructField("size", T.IntegerType())]))
 def _signatures(texts: pa.Array) -> pa.Array:
-    """Bucket keys, sketch and number of shingles; no buckets for a text without words."""
-    kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
+    """Bucket keys, sketch, parity and number of shingles; no buckets for a text without words."""
+    kinds = [*[pa.list_(pa.int64())] * len(MARKS), pa.int32()]
     out: list[list[pa.Array]] = [[pa.array([], kind)] for kind in kinds]
     for _, part in chunks(texts):
         found, rows, _ = _shingle_sets(part)
@@ -126,8 +142,9 @@ def _signatures(texts: pa.Array) -> pa.Array:
         sketch = _sketches(signature)
         out[0].append(lists(key[filled].view(np.int64).ravel(), np.repeat(filled, BANDS), n))
         out[1].append(lists(sketch.ravel(), np.repeat(np.arange(n), sketch.shape[1]), n))
-        out[2].append(pa.array(size.astype(np.int32)))
-    return pa.StructArray.from_arrays([pa.concat_arrays(x) for x in out], ["buckets", "sketch", "size"])
+        out[2].append(lists(parities(found, rows, n).ravel(), np.repeat(np.arange(n), PARITY_WORDS), n))
+        out[3].append(pa.array(size.astype(np.int32)))
+    return pa.StructArray.from_arrays([pa.concat_arrays(x) for x in out], ["buckets", "sketch", "parity", "size"])
 
 
 @F.arrow_udf(LONGS)
@@ -164,12 +181,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     stars = saved(starred.groupBy("doc_id", "pivot").agg(F.count("*").alias("shared")), "pivot-pairs")
     # First each document's most promising pivot, then only pairs that could still join two classes.
     best = stars.groupBy("doc_id").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
-    links = _confirmed(best, sets)
-    classes = components(links)
-    links = links.unionByName(_confirmed(_apart(stars.join(best, ["doc_id", "pivot"], "left_anti"), classes), sets))
-    classes = components(links)
-    links = links.unionByName(_confirmed(_across(members, classes, stars, signatures), sets))
-    classes = components(links)
+    classes = components(_confirmed(best, sets))
+    classes = _merged(classes, _confirmed(_apart(stars.join(best, ["doc_id", "pivot"], "left_anti"), classes), sets))
+    classes = _merged(classes, _confirmed(_across(members, classes, stars, signatures), sets))
 
     of_text = firsts.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("label", "doc_id").alias("class_id")
@@ -192,6 +206,15 @@ def _labelled(pairs: DataFrame, classes: DataFrame, column: str, name: str) -> D
     return pairs.join(found, column, "left").withColumn(name, F.coalesce("_label", column)).drop("_label")
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after more links; only the classes that these join are gone through again."""
+    ends = saved(_labelled(_labelled(links, classes, "a", "low"), classes, "b", "high"), "class-links")
+    joined = components(ends.filter("low != high").select(F.col("low").alias("a"), F.col("high").alias("b")))
+    nodes = classes.select("node", "label").union(ends.select("a", "low")).union(ends.select("b", "high")).distinct()
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("_joined"))
+    return saved(nodes.join(joined, "label", "left").select("node", F.coalesce("_joined", "label").alias("label")), "labels")
+
+
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs whose texts are in different classes."""
     both = _labelled(_labelled(pairs, classes, "doc_id", "a"), classes, "pivot", "b")
@@ -199,12 +222,12 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame, classes: DataFrame, known: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs of different classes in one bucket that no pivot has compared and whose sketches are close."""
+    """Pairs of different classes in one bucket that no pivot has compared and whose sketches and parities allow a link."""
     rows = saved(_labelled(members.select("bucket", "doc_id", "size"), classes, "doc_id", "class"), "open-buckets")
     mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    rows = rows.join(mixed.select("bucket"), "bucket", "left_semi").join(signatures.select("doc_id", "sketch"), "doc_id")
+    rows = rows.join(mixed.select("bucket"), "bucket", "left_semi").join(signatures.select("doc_id", "sketch", "parity"), "doc_id")
     rows = saved(rows, "mixed-buckets")
-    other = rows.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "class", "sketch")))
+    other = rows.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "class", "sketch", "parity")))
     apart = F.lit(0)
     for word in range(SKETCH_WORDS):
         differ = F.lit(0).cast("long")
@@ -212,25 +235,34 @@ def _across(members: DataFrame, classes: DataFrame, known: DataFrame, signatures
             place = F.lit(k * SKETCH_WORDS + word)
             differ = differ.bitwiseOR(F.get("sketch", place).bitwiseXOR(F.get("pivot_sketch", place)))
         apart = apart + F.bit_count(differ)
+    places = F.lit(0)
+    for word in range(PARITY_WORDS):
+        places = places + F.bit_count(F.get("parity", F.lit(word)).bitwiseXOR(F.get("pivot_parity", F.lit(word))))
+    sizes = F.col("size") + F.col("pivot_size")
     near = (
         (rows["bucket"] == other["bucket"])
         & (F.col("class") < F.col("pivot_class"))
         & (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size"))
         & (apart <= SKETCH_APART)
+        & _alike((sizes - places) / 2, sizes)  # no pair has more in common than that
     )
     pairs = rows.join(other, near).select("doc_id", F.col("pivot_doc_id").alias("pivot")).distinct()
     both = known.select("doc_id", "pivot").union(known.select("pivot", "doc_id"))
     return pairs.join(both, ["doc_id", "pivot"], "left_anti")
 
 
+def _alike(common: Column, sizes: Column) -> Column:
+    """Whether sets with so many common elements, and ``sizes`` elements in all, reach the similarity."""
+    return common >= SIMILARITY * (sizes - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets reach the similarity."""
     left = sets.select("doc_id", F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("y"))
     both = pairs.join(left, "doc_id").join(right, "pivot")
     both = both.withColumn("common", F.size(F.array_intersect("x", "y")))
-    alike = F.col("common") >= SIMILARITY * (F.size("x") + F.size("y") - F.col("common"))
-    return saved(both.filter(alike).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), "links")
+    return saved(both.filter(_alike(F.col("common"), F.size("x") + F.size("y"))).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), "links")
 
 
 @keeps_columns

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from momentum_spark.llm import neighbours
+from momentum_spark.llm import near_duplicates, neighbours
 from momentum_spark.llm import web_archives as warc
 from momentum_spark.llm.components import components
 from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, fingerprint, winnow
@@ -82,6 +82,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r[0]: r[1] for r in near_duplicate_classes(documents(spark, texts)).collect()} == expected
 
 
+def test_texts_just_too_different_are_not_compared(spark, monkeypatch):
+    words = prose(31, 150).split()  # made-up text
+    texts = {0: " ".join(words)}
+    for i in range(1, 80):  # odd ones form one class; the others are 0.70 to 0.77 like its members
+        own = list(words)
+        for k in range(1 if i % 2 else 4):
+            own[(i % 7 + k * 29) % 150] = f"new{i}x{k}"
+        texts[i] = " ".join(own)
+    compared = []
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, sets: compared.append(pairs.count()) or confirmed(pairs, sets))
+    sets = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    linked = {i: [j for j in texts if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])] for i in texts}
+    expected = {i: i for i in texts}
+    for _ in texts:
+        expected = {i: min(expected[j] for j in linked[i]) for i in texts}
+    assert {r[0]: r[1] for r in near_duplicate_classes(documents(spark, texts)).collect()} == expected
+    assert compared[-1] <= len(texts)
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     found = near_duplicate_classes(odd).collect()
     assert len(found) == odd.count()
