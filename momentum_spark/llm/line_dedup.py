@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -87,10 +87,20 @@ def common_passages(later: list[int], words: list[int], earlier: list[int], leas
     return out
 
 
+def _run_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep Spark from running ``function`` a second time for a filter on its result.
+
+    Spark moves such a filter ahead with a copy of the call, unless that may give another result.  Each task
+    would then need two Python workers at once, which keep their memory for the tasks after it.
+    """
+    return function.asNondeterministic()
+
+
 def _passages(found: list[list[tuple[int, int]]]) -> pa.Array:
     return pa.array([[{"first": a, "end": b} for a, b in row] for row in found], pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
 
+@_run_once
 @F.arrow_udf(PASSAGES)
 def _common(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
     rows = zip(later, words, earlier)
@@ -230,6 +240,7 @@ def without_passages(text: str, passages: list[tuple[int, int]]) -> tuple[str, i
     return b"".join([*out, data[done:]]).decode("utf-8", "surrogatepass"), len(lines)
 
 
+@_run_once
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("lines", T.IntegerType())]))
 def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:
     rows = zip(texts.to_pylist(), passages.to_pylist())

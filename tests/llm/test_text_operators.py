@@ -19,7 +19,7 @@ from momentum_spark.llm.components import components
 from momentum_spark.llm.fingerprints import GRAM, WINDOW, edit_likeness, fingerprint, winnow
 from momentum_spark.llm.licence_rules import RULES, SENTENCES
 from momentum_spark.llm.licences import ANY_KNOWN, find_licences
-from momentum_spark.llm.line_dedup import patience_matches, remove_repeated_lines
+from momentum_spark.llm.line_dedup import aligned_passages, patience_matches, remove_repeated_lines
 from momentum_spark.llm import mixing
 from momentum_spark.llm.mixing import sampling_weights, text_form, text_topic, word_count
 from momentum_spark.llm.near_duplicates import dart_signatures, keep_first_of_class, near_duplicate_classes
@@ -149,6 +149,15 @@ def test_passages_repeated_or_swapped(spark):
     assert left_of(spark, texts) == {1: texts[1], 2: "two\nend", 3: "x\ny\nz", 4: texts[4], 5: "other"}
 
 
+def test_filters_on_passages_run_no_python_twice(spark, capsys):
+    docs = documents(spark, {1: prose(16, 60), 2: f"two\n{prose(16, 60)}"})  # made-up text
+    for found, rows in [(aligned_passages(docs), 1), (remove_repeated_lines(docs).filter("removed_lines = 0"), 1)]:
+        capsys.readouterr()
+        found.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        assert found.count() == rows
+
+
 def test_winnowing_matches_its_definition():
     text = prose(1, 200)
     hashes, places = winnow(text)
